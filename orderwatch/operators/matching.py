@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.tokens import token_date, token_qty
 
-ITEM = Window.partitionBy("item_index")
-
 PAIR_COLUMNS = ["item_index", "confirmed_date", "confirmed_qty", "open_qty", "token",
                 "prev_token", "prev_date", "prev_qty"]
 
@@ -50,7 +48,10 @@ def candidate_pairs(current: DataFrame, previous: DataFrame) -> DataFrame:
     already distinct. ``prev_qty``/``prev_date`` decode the previous token.
     """
     lines = current.dropDuplicates()
-    pairs = lines.join(previous_rows(previous), "item_index", "left")
+    # A sort-merge join leaves the pairs hash-partitioned by item_index, which
+    # every per-item window below reuses; a broadcast join would not, and the
+    # windows would shuffle the pairs again.
+    pairs = lines.join(previous_rows(previous).hint("merge"), "item_index", "left")
     return pairs.withColumns({
         "prev_date": token_date("prev_token"),
         "prev_qty": token_qty("prev_token"),
@@ -89,10 +90,11 @@ def balance_gap_filter(pruned: DataFrame) -> DataFrame:
     two lines can give four rows.
     """
     gap = F.abs(F.col("confirmed_qty") - F.col("prev_qty"))
+    item = Window.partitionBy("item_index")
     scored = pruned.withColumns({
         "gap": gap,
-        "balanced": F.max("open_qty").over(ITEM) == F.sum("confirmed_qty").over(ITEM),
-        "_min_gap": F.min(gap).over(ITEM),
+        "balanced": F.max("open_qty").over(item) == F.sum("confirmed_qty").over(item),
+        "_min_gap": F.min(gap).over(item),
     })
     return scored.filter(F.col("balanced") | (F.col("gap") == F.col("_min_gap"))).drop("_min_gap")
 

@@ -91,7 +91,7 @@ def small_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:
     rows = active_accounts(accounts).limit(ACCOUNT_LIMIT + 1).collect()
     if len(rows) > ACCOUNT_LIMIT:
         return active_accounts(accounts)
-    return spark.createDataFrame(rows, "customer_name string, account_group string")
+    return F.broadcast(spark.createDataFrame(rows, "customer_name string, account_group string"))
 
 
 def staged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:

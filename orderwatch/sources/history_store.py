@@ -20,6 +20,8 @@ so a scan of one snapshot touches one folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -57,6 +59,29 @@ class StoreState:
     seq: int = 0
 
 
+def _local_path(path: str) -> str | None:
+    """The local folder of a ``file:`` or scheme-less path, else None."""
+    if path.startswith("file:"):
+        return path[len("file:"):].replace("///", "/")
+    return None if "://" in path else path
+
+
+def _append_local_record(folder: str, seq: int, row: tuple) -> None:
+    """One JSON-lines file per record, written under a temporary name and
+    renamed, so a reader never sees half a record."""
+    os.makedirs(folder, exist_ok=True)
+    names = [f.name for f in LOG_SCHEMA.fields]
+    record = {k: (v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else v)
+              for k, v in zip(names, row)}
+    final = os.path.join(folder, f"record-{seq:09d}-{uuid.uuid4().hex[:8]}.json")
+    partial = os.path.join(folder, "." + os.path.basename(final) + ".tmp")
+    with open(partial, "w") as fh:
+        fh.write(json.dumps(record) + "\n")
+        fh.flush()
+        os.fsync(fh.fileno())
+    os.rename(partial, final)
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -88,8 +113,12 @@ class HistoryStore:
         self.state.seq += 1
         row = (self.state.seq, run_id, snapshot_date, version, rows, status,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
+        local = _local_path(self.log_path)
+        if local is not None:
+            _append_local_record(local, self.state.seq, row)
+        else:
+            (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+             .write.mode("append").json(self.log_path))
         if run_id is not None:
             self.state.runs[run_id] = status
         if status in (WRITTEN, LEGACY) and snapshot_date is not None:
