@@ -392,7 +392,7 @@ def history_row_inflation(spark: SparkSession, folder: str) -> DataFrame:
     writer = spark.createDataFrame(writers, "snapshot_date date, run_id long")
     per_item = (store.read([d for d, _ in writers]).groupBy("snapshot_date", "item_index")
                 .agg(F.count(F.lit(1)).alias("n")))
-    lines = (inputs.all_tracked().join(F.broadcast(writer), "run_id")
+    lines = (inputs.all_tracked().drop("snapshot_date").join(F.broadcast(writer), "run_id")
              .groupBy("snapshot_date", "item_index").agg(F.count(F.lit(1)).alias("tracked")))
     joined = per_item.join(lines, ["snapshot_date", "item_index"], "left")
     return joined.groupBy("snapshot_date").agg(
