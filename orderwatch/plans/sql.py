@@ -92,4 +92,5 @@ SELECT run_id, item_index, so_mat_index, product_line, customer_name, requested_
 FROM ({CLASSIFIED_PREPARED}) c WHERE tracked
 """
 
-FIRST_RUN = "(SELECT min(run_id) FROM export_runs)"
+# The earliest export whose stock sheet passes the uniqueness check.
+FIRST_RUN = f"(SELECT min(run_id) FROM export_runs WHERE run_id NOT IN (SELECT run_id FROM ({STOCK_DUPLICATES}) d))"

@@ -55,5 +55,10 @@ def run_ids(runs: DataFrame, limit: int = 100_000) -> list[int]:
 
 
 def first_run_id(spark: SparkSession, folder: str) -> int:
-    """The earliest export: the default run of the single-export jobs."""
-    return export_runs(spark, folder).agg(F.min("run_id")).first()[0]
+    """The earliest export whose stock sheet lists every material at most once:
+    the default run of the single-export jobs (a run failing the check cannot
+    be reported)."""
+    from orderwatch.operators.prepare import failing_runs, stock_projection
+    bad = failing_runs(stock_projection(stock_levels(spark, folder)))
+    runs = export_runs(spark, folder).select("run_id").join(bad, "run_id", "left_anti")
+    return runs.agg(F.min("run_id")).first()[0]
