@@ -19,10 +19,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_export_date_sql(text: str) -> str:
+    """SQL for :func:`parse_export_date` of the SQL expression ``text``."""
+    return (f"CASE WHEN {text} RLIKE '^[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}$' "
+            f"THEN try_to_date({text}, '{EXPORT_DATE_FORMAT}') END")
+
+
 def parse_export_date(c: Column | str) -> Column:
     """Text ``yyyy.MM.dd`` to a date; anything else (``#``, ``dd.MM.yyyy``,
-    a leading space, 2023.02.30) gives null."""
-    c = _col(c)
+    a leading space, 2023.02.30) gives null. A string is a column name or
+    SQL expression."""
+    if isinstance(c, str):
+        return F.expr(parse_export_date_sql(c))
     return F.when(c.rlike(EXPORT_DATE_PATTERN), F.try_to_date(c, EXPORT_DATE_FORMAT))
 
 
@@ -30,14 +38,27 @@ def format_export_date(c: Column | str) -> Column:
     return F.date_format(_col(c), EXPORT_DATE_FORMAT)
 
 
+def delivery_day_sql(text: str, weekday: str = "Thu") -> str:
+    """SQL for :func:`delivery_day` of the SQL expression ``text``."""
+    if weekday not in WEEKDAYS:
+        raise ValueError(f"weekday must be one of {WEEKDAYS}")
+    return f"next_day(date_sub({text}, 1), '{weekday}')"
+
+
 def delivery_day(c: Column | str, weekday: str = "Thu") -> Column:
     """The first ``weekday`` on or after the date.
 
     ``next_day`` alone is strictly after, so it starts from the day before.
     """
+    if isinstance(c, str):
+        return F.expr(delivery_day_sql(c, weekday))
     if weekday not in WEEKDAYS:
         raise ValueError(f"weekday must be one of {WEEKDAYS}")
-    return F.next_day(F.date_sub(_col(c), 1), weekday)
+    return F.next_day(F.date_sub(c, 1), weekday)
+
+
+def date_literal(day: dt.date) -> str:
+    return f"DATE'{day.isoformat()}'"
 
 
 def run_day(run_id: Column | str = "run_id") -> Column:

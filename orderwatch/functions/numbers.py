@@ -15,9 +15,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_number_sql(text: str) -> str:
+    """SQL for :func:`whole_number` of the SQL expression ``text``."""
+    return (f"CASE WHEN {text} RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$' "
+            f"THEN try_cast(trim({text}) AS BIGINT) END")
+
+
 def whole_number(c: Column | str) -> Column:
     """Text to bigint when it is a whole number, else null (also on overflow)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(whole_number_sql(c))
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), F.trim(c).try_cast("bigint"))
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwatch.functions.dates import format_export_date, parse_export_date
-from orderwatch.functions.numbers import whole_number
+from orderwatch.functions.dates import parse_export_date_sql
+from orderwatch.functions.numbers import whole_number_sql
 
 
 def _col(c: Column | str) -> Column:
@@ -23,38 +23,51 @@ def open_quantity(order_qty: Column | str = "order_qty",
     return _col(order_qty) - _col(delivered_qty)
 
 
-def encode_token(confirmed_date: Column | str = "confirmed_date",
-                 confirmed_qty: Column | str = "confirmed_qty",
-                 open_qty: Column | str = "open_qty") -> Column:
+def encode_token_sql(date: str = "confirmed_date", qty: str = "confirmed_qty",
+                     open_qty: str = "open_qty") -> str:
+    return (f"concat(date_format({date}, 'yyyy.MM.dd'), '_', CAST({qty} AS STRING), '/', "
+            f"CAST({open_qty} AS STRING))")
+
+
+def encode_token(confirmed_date: str = "confirmed_date", confirmed_qty: str = "confirmed_qty",
+                 open_qty: str = "open_qty") -> Column:
     """``yyyy.MM.dd_<confirmed>/<open>`` with plain decimal integers."""
-    return F.concat(
-        format_export_date(confirmed_date), F.lit("_"),
-        _col(confirmed_qty).cast("string"), F.lit("/"), _col(open_qty).cast("string"),
-    )
+    return F.expr(encode_token_sql(confirmed_date, confirmed_qty, open_qty))
+
+
+def token_date_sql(token: str) -> str:
+    return parse_export_date_sql(f"split_part({token}, '_', 1)")
+
+
+def token_qty_sql(token: str) -> str:
+    tail = f"substring({token}, instr({token}, '_') + 1)"
+    number = whole_number_sql(f"split_part({tail}, '/', 1)")
+    return f"coalesce(CASE WHEN instr({token}, '_') > 0 THEN {number} END, 0L)"
+
+
+def token_open_sql(token: str) -> str:
+    tail = f"substring({token}, instr({token}, '_') + 1)"
+    number = whole_number_sql(f"substring({tail}, instr({tail}, '/') + 1)")
+    return f"CASE WHEN instr({token}, '_') > 0 AND instr({tail}, '/') > 0 THEN {number} END"
 
 
-def token_date(token: Column | str) -> Column:
+def token_date(token: str) -> Column:
     """Promised day: the text before the first '_', null when not a valid day."""
-    return parse_export_date(F.split_part(_col(token), F.lit("_"), F.lit(1)))
+    return F.expr(token_date_sql(token))
 
 
-def token_qty(token: Column | str) -> Column:
+def token_qty(token: str) -> Column:
     """Confirmed quantity: after the first '_' up to '/', 0 when missing or not a number."""
-    t = _col(token)
-    tail = F.substring(t, F.instr(t, "_") + 1, 1 << 16)
-    qty_text = F.split_part(tail, F.lit("/"), F.lit(1))
-    return F.coalesce(F.when(F.instr(t, "_") > 0, whole_number(qty_text)), F.lit(0).cast("bigint"))
+    return F.expr(token_qty_sql(token))
 
 
-def token_open(token: Column | str) -> Column:
+def token_open(token: str) -> Column:
     """Open quantity: the whole number after '/', null when missing or invalid."""
-    t = _col(token)
-    tail = F.substring(t, F.instr(t, "_") + 1, 1 << 16)
-    return F.when((F.instr(t, "_") > 0) & (F.instr(tail, "/") > 0),
-                  whole_number(F.substring(tail, F.instr(tail, "/") + 1, 1 << 16)))
+    return F.expr(token_open_sql(token))
 
 
-def decode_token(token: Column | str) -> Column:
-    """All three parts as ``struct(date, qty, open)``."""
-    return F.struct(token_date(token).alias("date"), token_qty(token).alias("qty"),
-                    token_open(token).alias("open"))
+def decode_token(token: str) -> Column:
+    """All three parts as ``struct(date, qty, open)``; ``token`` is a column
+    name or SQL expression."""
+    return F.expr(f"named_struct('date', {token_date_sql(token)}, 'qty', {token_qty_sql(token)}, "
+                  f"'open', {token_open_sql(token)})")

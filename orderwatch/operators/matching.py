@@ -23,10 +23,10 @@ set, so no item's rows are ever gathered into one value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.functions.tokens import token_date, token_qty
+from orderwatch.functions.tokens import token_date_sql, token_qty_sql
 
 PAIR_COLUMNS = ["item_index", "confirmed_date", "confirmed_qty", "open_qty", "token",
                 "prev_token", "prev_date", "prev_qty"]
@@ -34,10 +34,8 @@ PAIR_COLUMNS = ["item_index", "confirmed_date", "confirmed_qty", "open_qty", "to
 
 def previous_rows(previous: DataFrame) -> DataFrame:
     """The previous snapshot as (item, token, trail, date), merged when equal."""
-    return (previous.select("item_index", F.col("token").alias("prev_token"),
-                            F.col("trail").alias("prev_trail"),
-                            F.col("snapshot_date").alias("prev_snapshot_date"))
-            .dropDuplicates())
+    return previous.selectExpr("item_index", "token AS prev_token", "trail AS prev_trail",
+                               "snapshot_date AS prev_snapshot_date").dropDuplicates()
 
 
 def candidate_pairs(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -47,39 +45,33 @@ def candidate_pairs(current: DataFrame, previous: DataFrame) -> DataFrame:
     so a heavily repeated row costs no shuffle volume); the pair set is then
     already distinct. ``prev_qty``/``prev_date`` decode the previous token.
     """
-    lines = current.dropDuplicates()
     # A sort-merge join leaves the pairs hash-partitioned by item_index, which
     # every per-item window below reuses; a broadcast join would not, and the
     # windows would shuffle the pairs again.
-    pairs = lines.join(previous_rows(previous).hint("merge"), "item_index", "left")
-    return pairs.withColumns({
-        "prev_date": token_date("prev_token"),
-        "prev_qty": token_qty("prev_token"),
-        "differs": F.col("prev_token").isNull() | (F.col("prev_token") != F.col("token")),
-    })
+    pairs = current.dropDuplicates().join(previous_rows(previous).hint("merge"), "item_index", "left")
+    return pairs.selectExpr(
+        "*", f"{token_date_sql('prev_token')} AS prev_date", f"{token_qty_sql('prev_token')} AS prev_qty",
+        "prev_token IS NULL OR prev_token <> token AS differs")
 
 
-def with_settled_flags(pairs: DataFrame) -> DataFrame:
-    """Flags whether the pair's token, and its previous token, is a settled one."""
-    same = (~F.col("differs")).cast("int")
-    by_token = Window.partitionBy("item_index", "token")
-    by_prev = Window.partitionBy("item_index", "prev_token")
-    return pairs.withColumns({
-        "token_settled": F.max(same).over(by_token) == 1,
-        "prev_settled": F.coalesce(F.max(same).over(by_prev) == 1, F.lit(False)),
-    })
+# The pair's token, or its previous token, appears unchanged somewhere in the item.
+SETTLED_FLAGS = [
+    "max(CAST(NOT differs AS INT)) OVER (PARTITION BY item_index, token) = 1 AS token_settled",
+    "coalesce(max(CAST(NOT differs AS INT)) OVER (PARTITION BY item_index, prev_token) = 1, false)"
+    " AS prev_settled",
+]
 
 
 def unchanged_tokens(pairs: DataFrame) -> DataFrame:
     """Distinct (item, token) whose token appears unchanged in the previous snapshot."""
-    return pairs.filter(~F.col("differs")).select("item_index", "token").distinct()
+    return pairs.filter("NOT differs").select("item_index", "token").distinct()
 
 
 def prune_pairs(pairs: DataFrame) -> DataFrame:
-    """Drops differing pairs that reuse a settled token on either side."""
-    flagged = with_settled_flags(pairs)
-    keep = ~(F.col("differs") & (F.col("token_settled") | F.col("prev_settled")))
-    return flagged.filter(keep).drop("token_settled", "prev_settled")
+    """Drops differing pairs that reuse a settled token on either side
+    (the two flags stay as columns)."""
+    return (pairs.selectExpr("*", *SETTLED_FLAGS)
+            .filter("NOT (differs AND (token_settled OR prev_settled))"))
 
 
 def balance_gap_filter(pruned: DataFrame) -> DataFrame:
@@ -89,23 +81,24 @@ def balance_gap_filter(pruned: DataFrame) -> DataFrame:
     quantity over the remaining pairs. Ties at the smallest gap all stay, so
     two lines can give four rows.
     """
-    gap = F.abs(F.col("confirmed_qty") - F.col("prev_qty"))
-    item = Window.partitionBy("item_index")
-    scored = pruned.withColumns({
-        "gap": gap,
-        "balanced": F.max("open_qty").over(item) == F.sum("confirmed_qty").over(item),
-        "_min_gap": F.min(gap).over(item),
-    })
-    return scored.filter(F.col("balanced") | (F.col("gap") == F.col("_min_gap"))).drop("_min_gap")
+    scored = pruned.selectExpr(
+        "*", "abs(confirmed_qty - prev_qty) AS gap",
+        "max(open_qty) OVER (PARTITION BY item_index) = sum(confirmed_qty) OVER (PARTITION BY item_index)"
+        " AS balanced",
+        "min(abs(confirmed_qty - prev_qty)) OVER (PARTITION BY item_index) AS min_gap")
+    return scored.filter("balanced OR gap = min_gap")
+
+
+# changed: a previous token exists and differs; improved: the promised day
+# moved earlier, or there is no previous day.
+CHANGE_FLAGS = [
+    "prev_token IS NOT NULL AND prev_token <> token AS changed",
+    "coalesce(confirmed_date < prev_date, true) AS improved",
+]
 
 
 def flag_changes(kept: DataFrame) -> DataFrame:
-    """``changed``: a previous token exists and differs. ``improved``: the
-    promised day moved earlier, or there is no previous day."""
-    return kept.withColumns({
-        "changed": F.col("prev_token").isNotNull() & (F.col("prev_token") != F.col("token")),
-        "improved": F.coalesce(F.col("confirmed_date") < F.col("prev_date"), F.lit(True)),
-    })
+    return kept.selectExpr("*", *CHANGE_FLAGS)
 
 
 def confirmation_changes(current: DataFrame, previous: DataFrame) -> DataFrame:

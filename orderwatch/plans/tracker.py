@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 
 from orderwatch.functions.dates import run_day_of
 from orderwatch.operators.exceptions import classify_lines
-from orderwatch.operators.focus import active_accounts, focus_tags, overdue_flags
-from orderwatch.operators.matching import confirmation_changes
+from orderwatch.functions.dates import date_literal, delivery_day_sql
+from orderwatch.operators.focus import active_accounts, focus_sql, with_account_group
+from orderwatch.operators.matching import (CHANGE_FLAGS, balance_gap_filter, candidate_pairs,
+                                           prune_pairs)
 from orderwatch.operators.prepare import failing_runs, prepared_lines, stock_projection
 from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS, TRAIL_TYPE
@@ -68,18 +70,26 @@ class RunPlan:
 def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
                  accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu") -> DataFrame:
     """The new snapshot's rows: current lines matched to ``previous``, flagged
-    and tagged; the trail is the previous row's token followed by its trail."""
-    changes = confirmation_changes(current.select(*TRACKED_COLUMNS), previous)
-    tagged = focus_tags(overdue_flags(changes, as_of, weekday), accounts, as_of, weekday)
-    had_previous = F.col("prev_snapshot_date").isNotNull()
-    trail = F.when(
-        had_previous,
-        F.concat(F.array(F.struct(F.col("prev_snapshot_date").alias("snapshot_date"),
-                                  F.col("prev_token").alias("token"))),
-                 F.coalesce(F.col("prev_trail"), F.array().cast(TRAIL_TYPE))),
-    ).otherwise(F.array().cast(TRAIL_TYPE))
-    return tagged.withColumns({"trail": trail, "snapshot_date": F.lit(snapshot_date)}).select(
-        *HISTORY_COLUMNS)
+    and tagged; the trail is the previous row's token followed by its trail.
+
+    Flags, tags and the trail are SQL expressions evaluated in two
+    projections after the matching windows, which keeps the plan short for a
+    step that runs once per export.
+    """
+    kept = balance_gap_filter(prune_pairs(candidate_pairs(current.select(*TRACKED_COLUMNS), previous)))
+    today = delivery_day_sql(date_literal(as_of), weekday)
+    flagged = with_account_group(kept, accounts).selectExpr(
+        "*", *CHANGE_FLAGS,
+        f"confirmed_date > {delivery_day_sql('requested_date', weekday)} AS overdue",
+        f"confirmed_date = {today} AS next_delivery")
+    trail = ("CASE WHEN prev_snapshot_date IS NULL THEN CAST(array() AS "
+             "array<struct<snapshot_date:date,token:string>>) ELSE concat(array(named_struct("
+             "'snapshot_date', prev_snapshot_date, 'token', prev_token)), coalesce(prev_trail, "
+             "CAST(array() AS array<struct<snapshot_date:date,token:string>>))) END")
+    attributes = [c for c in HISTORY_COLUMNS if c not in ("focus", "trail", "snapshot_date")]
+    return flagged.selectExpr(*attributes, f"{focus_sql(today, weekday)} AS focus",
+                              f"{trail} AS trail",
+                              f"{date_literal(snapshot_date)} AS snapshot_date").select(*HISTORY_COLUMNS)
 
 
 def small_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:

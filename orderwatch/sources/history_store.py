@@ -49,6 +49,7 @@ WRITTEN = "written"          # a snapshot partition was written
 LEGACY = "legacy"            # the legacy sheet was imported as a snapshot
 FAILED = "failed_validation" # the run's stock sheet failed the uniqueness check
 NOTHING = "no_tracked_lines" # the run had no tracked line, so no snapshot date
+RESTATE = "restate"          # later runs are folded again from this run on
 
 
 @dataclass
@@ -57,6 +58,7 @@ class StoreState:
     versions: dict = field(default_factory=dict)     # date -> (version, rows, run_id)
     runs: dict = field(default_factory=dict)         # run_id -> status of its last record
     seq: int = 0
+    active: list = field(default_factory=list)       # records not voided by a restate
 
 
 def _local_path(path: str) -> str | None:
@@ -82,6 +84,31 @@ def _append_local_record(folder: str, seq: int, row: tuple) -> None:
     os.rename(partial, final)
 
 
+def apply(state: StoreState, record) -> StoreState:
+    """The state after one log record, given as a row or a tuple in LOG_SCHEMA order."""
+    seq, run_id, day, version, rows, status = tuple(record)[:6]
+    state.seq = max(state.seq, seq)
+    if status == RESTATE:
+        state.active = [r for r in state.active if r[1] is None or r[1] < run_id]
+        state.runs = {r: st for r, st in state.runs.items() if r < run_id}
+    else:
+        state.active.append((seq, run_id, day, version, rows, status))
+        if run_id is not None:
+            state.runs[run_id] = status
+    state.versions = {}
+    for _, run, d, v, n, st in state.active:
+        if st in (WRITTEN, LEGACY) and d is not None:
+            state.versions[d] = (v, n, run)
+    return state
+
+
+def replay(records) -> StoreState:
+    state = StoreState()
+    for r in records:
+        state = apply(state, r)
+    return state
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -98,14 +125,7 @@ class HistoryStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _load_state(self) -> StoreState:
-        state = StoreState()
-        for r in self.log().orderBy("seq").collect():
-            state.seq = max(state.seq, r.seq)
-            if r.run_id is not None:
-                state.runs[r.run_id] = r.status
-            if r.status in (WRITTEN, LEGACY) and r.snapshot_date is not None:
-                state.versions[r.snapshot_date] = (r.version, r.rows, r.run_id)
-        return state
+        return replay(self.log().orderBy("seq").collect())
 
     def record(self, run_id: int | None, snapshot_date: dt.date | None, version: str | None,
                rows: int, status: str) -> None:
@@ -119,10 +139,11 @@ class HistoryStore:
         else:
             (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
              .write.mode("append").json(self.log_path))
-        if run_id is not None:
-            self.state.runs[run_id] = status
-        if status in (WRITTEN, LEGACY) and snapshot_date is not None:
-            self.state.versions[snapshot_date] = (version, rows, run_id)
+        self.state = apply(self.state, row)
+
+    def restate_from(self, run_id: int) -> None:
+        """Voids what runs from ``run_id`` on wrote; they are folded again next."""
+        self.record(run_id, None, None, 0, RESTATE)
 
     # -- reads -----------------------------------------------------------------
     def snapshot_dates(self) -> list[dt.date]:

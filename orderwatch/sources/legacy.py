@@ -61,7 +61,7 @@ def legacy_history_trim(sheet: DataFrame, label: str | None = None) -> DataFrame
 def token_decode(sheet: DataFrame) -> DataFrame:
     """Every sheet cell read back into promised day, confirmed and open quantity."""
     cells = sheet.select("item_index", F.posexplode("confirmations").alias("pos", "e"))
-    decoded = decode_token(F.col("e.token"))
+    decoded = decode_token("e.token")
     return cells.select(
         "item_index", (F.col("pos") + 1).cast("int").alias("position"),
         F.col("e.column").alias("column"), F.col("e.token").alias("token"),
