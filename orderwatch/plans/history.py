@@ -425,3 +425,11 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[F.when(ok, F.coalesce(c, zero)).alias(c) for c in
           ("part_delivered_lines", "forgotten_lines", "tracked_lines", "short_items",
            "backlog_items", "history_rows")])
+
+
+def slip_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores the newest snapshot's promises by their risk of slipping at the
+    next export, with a model learned from all earlier snapshots."""
+    from orderwatch.operators.slip import score_latest
+    store = backfill_store(spark, folder)
+    return score_latest(store.read(), max(store.snapshot_dates()))
