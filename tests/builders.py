@@ -25,7 +25,7 @@ ORDER_LINE_DDL = ("run_id long, sales_document string, item_no string, doc_categ
                   "customer_ref string, product_line string, planner string, product_hierarchy string, "
                   "product_hierarchy_text string, plant string, created_on string, requested_date string, "
                   "confirmed_date string, order_qty long, confirmed_qty long, delivered_qty long, "
-                  "order_value double, lead_time string, loaded_at timestamp")
+                  "order_value double, lead_time string, loaded_at timestamp_ntz")
 
 
 def token(day: dt.date, qty: int, open_qty: int) -> str:

@@ -99,7 +99,7 @@ def write_folder(spark, folder: str, seed: int = 7) -> dict:
                           "total_stock long, moving_price double, valuation_class string") \
         .write.parquet(f"{folder}/stock_levels.parquet")
     spark.createDataFrame(t["runs"], "run_id long, file_name string, plant string, order_sheet string, "
-                          "stock_sheet string, exported_at timestamp, exported_by string") \
+                          "stock_sheet string, exported_at timestamp_ntz, exported_by string") \
         .write.parquet(f"{folder}/export_runs.parquet")
     spark.createDataFrame(t["accounts"], "customer_name string, customer_id string, account_group string, "
                           "active boolean, since date").write.parquet(f"{folder}/key_accounts.parquet")
