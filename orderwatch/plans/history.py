@@ -52,6 +52,34 @@ FROM (SELECT item_index, unnest(list_zip(confirmations, range(1, len(confirmatio
       FROM tracker_sheets) s, LATERAL (SELECT z[1] AS c, z[2] AS pos) e
 """
 
+def _label_date(col: str) -> str:
+    return f"(CASE WHEN starts_with({col}, 'Confirmation_') THEN {sql.parsed_date(f'substr({col}, 14)')} END)"
+
+
+LEGACY_HISTORY_IMPORT_SQL = f"""
+SELECT item_index, so_mat_index, product_line, customer_name,
+       {sql.parsed_date('requested_date')} AS requested_date,
+       {sql.parsed_date('confirmed_date')} AS confirmed_date,
+       confirmed_qty, total_stock, open_qty, confirmations[1].token AS token, focus, changed, improved,
+       overdue,
+       coalesce([{{'snapshot_date': {_label_date('e."column"')}, 'token': e.token}}
+                 FOR e IN confirmations[2:] IF e.token IS NOT NULL],
+                CAST([] AS STRUCT(snapshot_date DATE, token VARCHAR)[])) AS trail,
+       {_label_date('confirmations[1]."column"')} AS snapshot_date
+FROM tracker_sheets
+"""
+
+LEGACY_HISTORY_TRIM_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid, item_index, confirmations FROM tracker_sheets),
+c AS (SELECT rid, item_index, z[2] AS pos, z[1]."column" AS col, z[1].token AS token
+      FROM (SELECT rid, item_index, unnest(list_zip(confirmations, range(1, len(confirmations) + 1))) AS z
+            FROM s) u),
+k AS (SELECT col FROM c GROUP BY col HAVING count(token) > 0)
+SELECT item_index, CAST(row_number() OVER (PARTITION BY rid ORDER BY pos) AS INTEGER) AS position,
+       col AS "column", token
+FROM c WHERE col IN (SELECT col FROM k)
+"""
+
 TOKEN_DECODE_SQL = f"""
 WITH t AS ({LEGACY_TOKENS_SQL}),
 p AS (SELECT *, CASE WHEN strpos(token, '_') > 0 THEN substr(token, strpos(token, '_') + 1) END AS tail

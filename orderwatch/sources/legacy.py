@@ -6,11 +6,12 @@ an array of (column, token) entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import label_date, parse_export_date
 from orderwatch.functions.tokens import decode_token
+from orderwatch.operators.lookup import bounded_broadcast
 from orderwatch.schema import HISTORY_COLUMNS
 
 
@@ -41,21 +42,20 @@ def legacy_history_trim(sheet: DataFrame, label: str | None = None) -> DataFrame
     """Item key and token columns of the sheet, without empty or current columns.
 
     A column is dropped when its token is null in every row or its label is
-    ``label``. The set of kept labels is one aggregate row (bounded by the
-    sheet's column count) joined to every sheet row, so no row id is needed
-    to renumber the remaining entries.
+    ``label``. The kept labels (one per sheet column) are joined to the
+    sheet's cells; remaining cells are renumbered per sheet row with a
+    window whose size is bounded by the sheet's column count.
     """
-    labels = sheet.select(F.explode("confirmations").alias("e")).select("e.column", "e.token")
-    kept = labels.groupBy("column").agg(F.count("token").alias("n")).filter(F.col("n") > 0)
+    rows = sheet.select("item_index", "confirmations").withColumn("_row", F.monotonically_increasing_id())
+    cells = rows.select("_row", "item_index", F.posexplode("confirmations").alias("pos", "e")).select(
+        "_row", "item_index", "pos", F.col("e.column").alias("column"), F.col("e.token").alias("token"))
+    kept = cells.groupBy("column").agg(F.count("token").alias("n")).filter(F.col("n") > 0)
     if label is not None:
         kept = kept.filter(F.col("column") != label)
-    kept_set = kept.agg(F.collect_set("column").alias("_kept"))
-    remaining = sheet.crossJoin(F.broadcast(kept_set)).select(
-        "item_index",
-        F.filter("confirmations", lambda e: F.array_contains(F.col("_kept"), e["column"])).alias("_e"))
-    return remaining.select("item_index", F.posexplode("_e").alias("pos", "e")).select(
-        "item_index", (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("e.column").alias("column"), F.col("e.token").alias("token"))
+    remaining = cells.join(bounded_broadcast(kept.select("column")), "column", "inner")
+    order = Window.partitionBy("_row").orderBy("pos")
+    return remaining.select("item_index", F.row_number().over(order).cast("int").alias("position"),
+                            "column", "token")
 
 
 def token_decode(sheet: DataFrame) -> DataFrame:
