@@ -38,17 +38,19 @@ def previous_rows(previous: DataFrame) -> DataFrame:
                                "snapshot_date AS prev_snapshot_date").dropDuplicates()
 
 
-def candidate_pairs(current: DataFrame, previous: DataFrame) -> DataFrame:
+def candidate_pairs(current: DataFrame, previous: DataFrame, lines_distinct: bool = False) -> DataFrame:
     """Every current line with every previous row of its item, or with nothing.
 
     Twin lines and equal previous rows are merged before the join (map-side,
     so a heavily repeated row costs no shuffle volume); the pair set is then
-    already distinct. ``prev_qty``/``prev_date`` decode the previous token.
+    already distinct. ``lines_distinct`` says the current lines are merged
+    already. ``prev_qty``/``prev_date`` decode the previous token.
     """
     # A sort-merge join leaves the pairs hash-partitioned by item_index, which
     # every per-item window below reuses; a broadcast join would not, and the
     # windows would shuffle the pairs again.
-    pairs = current.dropDuplicates().join(previous_rows(previous).hint("merge"), "item_index", "left")
+    lines = current if lines_distinct else current.dropDuplicates()
+    pairs = lines.join(previous_rows(previous).hint("merge"), "item_index", "left")
     return pairs.selectExpr(
         "*", f"{token_date_sql('prev_token')} AS prev_date", f"{token_qty_sql('prev_token')} AS prev_qty",
         "prev_token IS NULL OR prev_token <> token AS differs")

@@ -318,7 +318,8 @@ def history_backfill_resume(spark: SparkSession, folder: str, completed: int | N
     if k < total and ordered[k].passes and ordered[k].snapshot_date is not None:
         nxt = ordered[k]
         partial = advance_rows(inputs.current(nxt.run_id), store.previous(nxt.snapshot_date),
-                               run_day_of(nxt.run_id), inputs.accounts, nxt.snapshot_date).limit(3)
+                               run_day_of(nxt.run_id), inputs.accounts, nxt.snapshot_date,
+                               lines_distinct=True).limit(3)
         (partial.drop("snapshot_date").write.mode("errorifexists")
          .parquet(f"{store.path}/snapshot_date={nxt.snapshot_date.isoformat()}/version=stopped-{nxt.run_id}"))
     resumed = HistoryStore(spark, store.path)
@@ -421,7 +422,7 @@ def history_row_inflation(spark: SparkSession, folder: str) -> DataFrame:
     per_item = (store.read([d for d, _ in writers]).groupBy("snapshot_date", "item_index")
                 .agg(F.count(F.lit(1)).alias("n")))
     lines = (inputs.all_tracked().drop("snapshot_date").join(F.broadcast(writer), "run_id")
-             .groupBy("snapshot_date", "item_index").agg(F.count(F.lit(1)).alias("tracked")))
+             .groupBy("snapshot_date", "item_index").agg(F.sum("copies").alias("tracked")))
     joined = per_item.join(lines, ["snapshot_date", "item_index"], "left")
     return joined.groupBy("snapshot_date").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("items"),

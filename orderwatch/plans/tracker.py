@@ -47,6 +47,7 @@ TRACKED_SCHEMA = T.StructType([
     T.StructField("open_qty", T.LongType()),
     T.StructField("token", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
+    T.StructField("copies", T.LongType()),
 ])
 
 META_SCHEMA = T.StructType([
@@ -68,7 +69,8 @@ class RunPlan:
 
 
 def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
-                 accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu") -> DataFrame:
+                 accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu",
+                 lines_distinct: bool = False) -> DataFrame:
     """The new snapshot's rows: current lines matched to ``previous``, flagged
     and tagged; the trail is the previous row's token followed by its trail.
 
@@ -76,7 +78,8 @@ def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
     projections after the matching windows, which keeps the plan short for a
     step that runs once per export.
     """
-    kept = balance_gap_filter(prune_pairs(candidate_pairs(current.select(*TRACKED_COLUMNS), previous)))
+    pairs = candidate_pairs(current.select(*TRACKED_COLUMNS), previous, lines_distinct)
+    kept = balance_gap_filter(prune_pairs(pairs))
     today = delivery_day_sql(date_literal(as_of), weekday)
     flagged = with_account_group(kept, accounts).selectExpr(
         "*", *CHANGE_FLAGS,
@@ -111,6 +114,16 @@ def staged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
         "run_id", *TRACKED_COLUMNS, "snapshot_date")
 
 
+def merged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """Staged tracked lines with twins merged into one row and counted in ``copies``.
+
+    Matching merges twins anyway; merging them once here, for all runs, with
+    Spark's partial aggregation, spares every fold step a de-duplication.
+    """
+    staged = staged_tracked_lines(lines, stock)
+    return staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 class TrackerInputs:
     """Tracked lines of all exports, staged once, and each run's plan."""
 
@@ -135,11 +148,11 @@ class TrackerInputs:
             return None
 
     def _stage(self, lines: DataFrame, stock: DataFrame, runs: DataFrame) -> None:
-        staged = staged_tracked_lines(lines, stock)
+        staged = merged_tracked_lines(lines, stock)
         staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
         written = self.spark.read.parquet(self.tracked_path)
         per_run = written.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"),
-                                                F.count(F.lit(1)).alias("tracked_lines"))
+                                                F.sum("copies").alias("tracked_lines"))
         bad = failing_runs(stock_projection(stock)).withColumn("_bad", F.lit(True))
         calendar = self.spark.createDataFrame([(r,) for r in run_ids(runs)], "run_id long")
         meta = (calendar.join(per_run, "run_id", "left").join(bad, "run_id", "left")
@@ -184,7 +197,7 @@ def advance_run(store: HistoryStore, inputs: TrackerInputs, run_id: int,
         return 0
     day = plan.snapshot_date
     rows = advance_rows(inputs.current(run_id), store.previous(day), run_day_of(run_id),
-                        inputs.accounts, day, weekday)
+                        inputs.accounts, day, weekday, lines_distinct=True)
     return store.write(rows, day, run_id)
 
 
