@@ -415,3 +415,53 @@ SELECT day, {sql.delivery_day('day')} AS delivery_day FROM (
   UNION SELECT {sql.run_day()} AS day FROM export_runs) d
 WHERE day IS NOT NULL
 """
+
+
+# -- planning reports ------------------------------------------------------------------
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export and material: tracked lines, their open quantity, the stock
+    on hand and the quantity stock cannot cover. Stock is compared, never
+    allocated to lines."""
+    tracked = ex.tracked_lines(prepared(spark, folder)).withColumn(
+        "material", F.substring("so_mat_index", F.instr("so_mat_index", "_") + 1, 1 << 16))
+    per_material = tracked.groupBy("run_id", "material").agg(
+        F.count(F.lit(1)).alias("tracked_lines"), F.sum("open_qty").alias("open_qty"),
+        F.max("total_stock").alias("total_stock"))
+    return per_material.withColumn(
+        "uncovered_qty",
+        F.greatest(F.col("open_qty") - F.greatest(F.coalesce("total_stock", F.lit(0)), F.lit(0)), F.lit(0))
+        .cast("bigint"))
+
+
+STOCK_COVER_SQL = f"""
+SELECT run_id, substr(so_mat_index, strpos(so_mat_index, '_') + 1) AS material, count(*) AS tracked_lines,
+       CAST(sum(open_qty) AS BIGINT) AS open_qty, max(total_stock) AS total_stock,
+       CAST(greatest(sum(open_qty) - greatest(coalesce(max(total_stock), 0), 0), 0) AS BIGINT) AS uncovered_qty
+FROM ({sql.TRACKED}) t GROUP BY ALL
+"""
+
+# Age bands of backlog items, in whole weeks between creation and the export day.
+AGE_BANDS = [(2, 4, "2-3 weeks"), (4, 8, "4-7 weeks"), (8, 13, "8-12 weeks"), (13, None, "13+ weeks")]
+
+
+def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export and age band: backlog items and their unconfirmed quantity."""
+    weeks = F.floor(F.datediff(run_day(), F.col("created_on")) / 7)
+    band = None
+    for low, high, name in AGE_BANDS:
+        test = weeks >= low if high is None else (weeks >= low) & (weeks < high)
+        band = F.when(test, F.lit(name)) if band is None else band.when(test, F.lit(name))
+    return (backlog_rows(spark, folder).withColumn("age_band", band)
+            .groupBy("run_id", "age_band")
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("not_confirmed").alias("not_confirmed")))
+
+
+BACKLOG_AGING_SQL = f"""
+WITH b AS ({_BACKLOG_ROWS_TEMPLATE.replace('{base}', sql.ORDERS)}),
+w AS (SELECT *, floor(datediff('day', created_on, {sql.run_day()}) / 7) AS weeks FROM b)
+SELECT run_id, CASE WHEN weeks >= 2 AND weeks < 4 THEN '2-3 weeks' WHEN weeks >= 4 AND weeks < 8 THEN '4-7 weeks'
+                    WHEN weeks >= 8 AND weeks < 13 THEN '8-12 weeks' WHEN weeks >= 13 THEN '13+ weeks' END AS age_band,
+       count(*) AS items, CAST(sum(not_confirmed) AS BIGINT) AS not_confirmed
+FROM w GROUP BY ALL
+"""
