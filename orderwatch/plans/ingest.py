@@ -12,6 +12,7 @@ from orderwatch.operators import backlog as bl
 from orderwatch.operators.prepare import NOT_CONFIRMED, SALES_ORDER, no_nulls, with_keys
 from orderwatch.plans import sql
 from orderwatch.plans.storage import job_dir
+from orderwatch.session import known_missing
 from orderwatch.schema import BACKLOG_COLUMNS, EXPORT_COLUMNS
 from orderwatch.sources import sheets as sh
 from orderwatch.sources import tables as tb
@@ -31,11 +32,12 @@ def append_new_files(spark: SparkSession, rows: DataFrame, target: str) -> DataF
     A workbook already ingested is skipped, so rerunning over a folder that
     gained new exports reads and writes only the new ones.
     """
-    try:
-        done = spark.read.parquet(target).select("file_name").distinct()
-        rows = rows.join(done, "file_name", "left_anti")
-    except AnalysisException:
-        pass
+    if not known_missing(target):
+        try:
+            done = spark.read.parquet(target).select("file_name").distinct()
+            rows = rows.join(done, "file_name", "left_anti")
+        except AnalysisException:
+            pass
     rows.write.mode("append").partitionBy("file_name").parquet(target)
     return spark.read.parquet(target)
 

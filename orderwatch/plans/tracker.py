@@ -34,6 +34,7 @@ from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS, TRAIL_TYPE
 from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, HistoryStore
 from orderwatch.sources.tables import run_ids
+from orderwatch.session import known_missing
 
 TRACKED_SCHEMA = T.StructType([
     T.StructField("item_index", T.StringType()),
@@ -142,6 +143,8 @@ class TrackerInputs:
                       for r in meta]
 
     def _read_meta(self):
+        if known_missing(self.meta_path):
+            return None
         try:
             return self.spark.read.schema(META_SCHEMA).json(self.meta_path).orderBy("run_id").collect()
         except AnalysisException:

@@ -74,3 +74,20 @@ def code_version() -> str:
                 with open(os.path.join(base, name), "rb") as fh:
                     digest.update(fh.read())
     return digest.hexdigest()[:12]
+
+
+def local_folder(path: str) -> str | None:
+    """The local folder of a ``file:`` or scheme-less path, else None."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return None if "://" in path else path
+
+
+def known_missing(path: str) -> bool:
+    """True when ``path`` is local and does not exist (remote paths: False).
+
+    Lets readers skip a read that would fail, and keeps a failed probe out of
+    the logs; remote paths are still probed by reading them.
+    """
+    local = local_folder(path)
+    return local is not None and not os.path.exists(local)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwatch.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from orderwatch.session import known_missing, local_folder
 
 # Stored columns: snapshot_date lives in the folder name.
 FILE_SCHEMA = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "snapshot_date"])
@@ -61,13 +62,6 @@ class StoreState:
     active: list = field(default_factory=list)       # records not voided by a restate
 
 
-def _local_path(path: str) -> str | None:
-    """The local folder of a ``file:`` or scheme-less path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/")
-    return None if "://" in path else path
-
-
 def _append_local_record(folder: str, seq: int, row: tuple) -> None:
     """One JSON-lines file per record, written under a temporary name and
     renamed, so a reader never sees half a record."""
@@ -119,6 +113,8 @@ class HistoryStore:
     # -- log -------------------------------------------------------------------
     def log(self) -> DataFrame:
         """Every record of the run log."""
+        if known_missing(self.log_path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
@@ -133,7 +129,7 @@ class HistoryStore:
         self.state.seq += 1
         row = (self.state.seq, run_id, snapshot_date, version, rows, status,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        local = _local_path(self.log_path)
+        local = local_folder(self.log_path)
         if local is not None:
             _append_local_record(local, self.state.seq, row)
         else:
