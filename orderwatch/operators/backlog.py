@@ -70,14 +70,10 @@ def horizon_filter(rollup: DataFrame, as_of: dt.date | str | Column | None = Non
     """Shortfall items inside the horizon; ``as_of`` defaults to each run's day."""
     short = rollup.withColumn("not_confirmed", F.col("order_qty") - F.col("confirmed_qty"))
     return (short.filter((F.col("not_confirmed") > 0)
-                         & horizon(as_of_date(as_of), horizon_days, min_age_days))
+                         & horizon(as_date_column(as_of), horizon_days, min_age_days))
             .select("run_id", "item_index", "created_on", "requested_date", "not_confirmed"))
 
 
-def as_of_date(as_of: dt.date | str | Column | None) -> Column:
-    return as_date_column(as_of)
-
-
 def backlog_rows(prepared: DataFrame, as_of: dt.date | str | Column | None = None,
                  horizon_days: int = HORIZON_DAYS, min_age_days: int = MIN_AGE_DAYS) -> DataFrame:
     """The backlog report of every run in ``prepared``, with run_id.
@@ -89,7 +85,7 @@ def backlog_rows(prepared: DataFrame, as_of: dt.date | str | Column | None = Non
     items = (keyed.groupBy("run_id", "item_index").agg(*aggs)
              .withColumn("not_confirmed", F.col("order_qty") - F.col("_confirmed")))
     kept = items.filter((F.col("not_confirmed") > 0)
-                        & horizon(as_of_date(as_of), horizon_days, min_age_days))
+                        & horizon(as_date_column(as_of), horizon_days, min_age_days))
     return kept.select("run_id", *BACKLOG_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Jobs over the order exports: preparation, backlog and exceptions.
 
-Jobs named ``*_all`` style in the docs run over every export at once, keyed by
-run_id; jobs with a ``run_id`` parameter report one export (the earliest when
-it is not given).
+Jobs without a ``run_id`` parameter report every export at once, keyed by
+run_id; jobs with one report a single export (by default the earliest export
+whose stock sheet passes the uniqueness check).
 """
 
 from __future__ import annotations
