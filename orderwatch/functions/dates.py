@@ -21,8 +21,10 @@ def _col(c: Column | str) -> Column:
 
 def parse_export_date_sql(text: str) -> str:
     """SQL for :func:`parse_export_date` of the SQL expression ``text``."""
+    # Once the shape is checked, casting 'yyyy-MM-dd' is cheaper than parsing
+    # with a pattern and rejects the same impossible days (2023.02.30).
     return (f"CASE WHEN {text} RLIKE '^[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}$' "
-            f"THEN try_to_date({text}, '{EXPORT_DATE_FORMAT}') END")
+            f"THEN try_cast(replace({text}, '.', '-') AS DATE) END")
 
 
 def parse_export_date(c: Column | str) -> Column:
@@ -31,7 +33,7 @@ def parse_export_date(c: Column | str) -> Column:
     SQL expression."""
     if isinstance(c, str):
         return F.expr(parse_export_date_sql(c))
-    return F.when(c.rlike(EXPORT_DATE_PATTERN), F.try_to_date(c, EXPORT_DATE_FORMAT))
+    return F.when(c.rlike(EXPORT_DATE_PATTERN), F.replace(c, F.lit("."), F.lit("-")).try_cast("date"))
 
 
 def format_export_date(c: Column | str) -> Column:

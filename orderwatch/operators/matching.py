@@ -32,25 +32,33 @@ PAIR_COLUMNS = ["item_index", "confirmed_date", "confirmed_qty", "open_qty", "to
                 "prev_token", "prev_date", "prev_qty"]
 
 
-def previous_rows(previous: DataFrame) -> DataFrame:
+def previous_rows(previous: DataFrame, merge: bool = True) -> DataFrame:
     """The previous snapshot as (item, token, trail, date), merged when equal."""
-    return previous.selectExpr("item_index", "token AS prev_token", "trail AS prev_trail",
-                               "snapshot_date AS prev_snapshot_date").dropDuplicates()
+    rows = previous.selectExpr("item_index", "token AS prev_token", "trail AS prev_trail",
+                               "snapshot_date AS prev_snapshot_date")
+    return rows.dropDuplicates() if merge else rows
 
 
-def candidate_pairs(current: DataFrame, previous: DataFrame, lines_distinct: bool = False) -> DataFrame:
+def candidate_pairs(current: DataFrame, previous: DataFrame, lines_distinct: bool = False,
+                    previous_few_copies: bool = False) -> DataFrame:
     """Every current line with every previous row of its item, or with nothing.
 
     Twin lines and equal previous rows are merged before the join (map-side,
     so a heavily repeated row costs no shuffle volume); the pair set is then
     already distinct. ``lines_distinct`` says the current lines are merged
-    already. ``prev_qty``/``prev_date`` decode the previous token.
+    already. ``previous_few_copies`` says equal previous rows are rare (true
+    of snapshots the tracker wrote, whose lines were merged), so they are
+    merged after the join instead, inside the join's partitions, sparing a
+    shuffle. ``prev_qty``/``prev_date`` decode the previous token.
     """
     # A sort-merge join leaves the pairs hash-partitioned by item_index, which
     # every per-item window below reuses; a broadcast join would not, and the
     # windows would shuffle the pairs again.
     lines = current if lines_distinct else current.dropDuplicates()
-    pairs = lines.join(previous_rows(previous).hint("merge"), "item_index", "left")
+    prev = previous_rows(previous, merge=not previous_few_copies)
+    pairs = lines.join(prev.hint("merge"), "item_index", "left")
+    if previous_few_copies:
+        pairs = pairs.dropDuplicates()
     return pairs.selectExpr(
         "*", f"{token_date_sql('prev_token')} AS prev_date", f"{token_qty_sql('prev_token')} AS prev_qty",
         "prev_token IS NULL OR prev_token <> token AS differs")

@@ -20,7 +20,7 @@ from orderwatch.operators import focus as fo
 from orderwatch.operators import matching as mt
 from orderwatch.operators import prepare as pr
 from orderwatch.plans import orders as jobs
-from orderwatch.plans import sql
+from orderwatch.plans import layers, sql
 from orderwatch.plans.storage import job_dir
 from orderwatch.plans.tracker import (TrackerInputs, advance_rows, advance_run, backfill,
                                       seed_legacy, small_accounts)
@@ -103,7 +103,7 @@ def _run(spark: SparkSession, folder: str, run_id: int | None) -> int:
 
 def run_tracked_lines(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
     """One export's tracked lines (fails when its stock lists a material twice)."""
-    lines = pr.prepare_orders(tb.order_lines(spark, folder), tb.stock_levels(spark, folder), run_id)
+    lines = layers.prepared_run(spark, folder, run_id)
     return ex.tracked_lines(lines).select(*TRACKED_COLUMNS)
 
 
@@ -240,7 +240,7 @@ AVAILABLE_OVERDUE_SQL = f"SELECT * FROM ({FOCUS_TAGS_SQL}) t WHERE focus LIKE '%
 
 def tracker_inputs(spark: SparkSession, folder: str) -> TrackerInputs:
     return TrackerInputs(spark, f"{job_dir(spark, folder)}/tracker-inputs",
-                         tb.order_lines(spark, folder), tb.stock_levels(spark, folder),
+                         layers.prepared(spark, folder), tb.stock_levels(spark, folder),
                          tb.export_runs(spark, folder), tb.key_accounts(spark, folder))
 
 

@@ -16,7 +16,7 @@ from orderwatch.operators import exceptions as ex
 from orderwatch.operators import prepare as pr
 from orderwatch.operators import focus as fo
 from orderwatch.operators.lookup import bounded_broadcast
-from orderwatch.plans import sql
+from orderwatch.plans import layers, sql
 from orderwatch.plans.storage import job_dir
 from orderwatch.sources import tables as tb
 
@@ -24,17 +24,18 @@ from orderwatch.sources import tables as tb
 # -- shared inputs -----------------------------------------------------------------
 
 def conformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.conform_types(pr.complete_rows(tb.order_lines(spark, folder)))
+    """Complete, typed lines of all runs and categories (the conformed layer)."""
+    return layers.conformed(spark, folder)
 
 
 def sales_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed sales-order lines of all runs, keyed; stock plays no part."""
-    return pr.with_keys(pr.sales_orders(conformed_lines(spark, folder)))
+    return layers.sales_orders(spark, folder)
 
 
 def prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared lines of every run whose stock sheet passes the check."""
-    return pr.prepared_lines(tb.order_lines(spark, folder), tb.stock_levels(spark, folder))
+    return layers.prepared(spark, folder)
 
 
 def calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +59,11 @@ def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
 COMPLETE_ROWS_SQL = sql.COMPLETE_ROWS
 
 
-def conform_types(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Complete lines with typed dates; lines with a bad date are written aside
-    (with the failing column) to ``quarantine`` before the typed lines are returned."""
-    complete = pr.complete_rows(tb.order_lines(spark, folder))
-    target = quarantine or f"{job_dir(spark, folder)}/quarantine"
-    pr.quarantined_lines(complete).write.mode("overwrite").partitionBy("run_id").parquet(target)
-    return pr.conform_types(complete)
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete lines with typed dates. Lines with a bad date are written
+    aside, with the failing column, when the conformed layer is built
+    (``layers.quarantine_table``)."""
+    return layers.conformed(spark, folder)
 
 
 CONFORM_TYPES_SQL = sql.CONFORMED
@@ -120,7 +119,7 @@ FROM ({sql.PREPARED}) p
 def prepare_orders(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One export's prepared lines; fails when its stock lists a material twice."""
     run = _run(spark, folder, run_id)
-    return pr.prepare_orders(tb.order_lines(spark, folder), tb.stock_levels(spark, folder), run)
+    return layers.prepared_run(spark, folder, run)
 
 
 PREPARE_ORDERS_SQL = f"""
@@ -254,7 +253,7 @@ def unconfirmed_backlog(spark: SparkSession, folder: str, run_id: int | None = N
     """One export's backlog report, also written (overwritten) to ``target``
     even when no item qualifies."""
     run = _run(spark, folder, run_id)
-    lines = pr.prepare_orders(tb.order_lines(spark, folder), tb.stock_levels(spark, folder), run)
+    lines = layers.prepared_run(spark, folder, run)
     report = bl.unconfirmed_backlog(lines)
     out = target or f"{job_dir(spark, folder)}/backlog"
     report.write.mode("overwrite").parquet(out)
@@ -325,7 +324,7 @@ SELECT run_id, rank, item_index, confirmed_date FROM (
 def delivery_exceptions(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """One export's anchors and exception counts; one row even without lines."""
     run = _run(spark, folder, run_id)
-    lines = pr.prepare_orders(tb.order_lines(spark, folder), tb.stock_levels(spark, folder), run)
+    lines = layers.prepared_run(spark, folder, run)
     counts = ex.delivery_exceptions(lines)
     one = spark.createDataFrame([(run,)], "run_id long")
     return one.join(counts, "run_id", "left").select(

@@ -71,7 +71,7 @@ class RunPlan:
 
 def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
                  accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu",
-                 lines_distinct: bool = False) -> DataFrame:
+                 lines_distinct: bool = False, previous_few_copies: bool = False) -> DataFrame:
     """The new snapshot's rows: current lines matched to ``previous``, flagged
     and tagged; the trail is the previous row's token followed by its trail.
 
@@ -79,7 +79,8 @@ def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
     projections after the matching windows, which keeps the plan short for a
     step that runs once per export.
     """
-    pairs = candidate_pairs(current.select(*TRACKED_COLUMNS), previous, lines_distinct)
+    pairs = candidate_pairs(current.select(*TRACKED_COLUMNS), previous, lines_distinct,
+                            previous_few_copies)
     kept = balance_gap_filter(prune_pairs(pairs))
     today = delivery_day_sql(date_literal(as_of), weekday)
     flagged = with_account_group(kept, accounts).selectExpr(
@@ -108,27 +109,53 @@ def small_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, "customer_name string, account_group string"))
 
 
-def staged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """Tracked lines of every passing run with run_id and snapshot date."""
-    lines_ = classify_lines(prepared_lines(lines, stock)).filter("tracked")
+def tracked_from_prepared(prepared: DataFrame) -> DataFrame:
+    """Tracked lines of prepared lines, with run_id and snapshot date."""
+    lines_ = classify_lines(prepared).filter("tracked")
     return lines_.withColumn("open_qty", open_quantity()).withColumn("token", encode_token()).select(
         "run_id", *TRACKED_COLUMNS, "snapshot_date")
 
 
-def merged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """Staged tracked lines with twins merged into one row and counted in ``copies``.
+def staged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """Tracked lines of every passing run of raw export lines."""
+    return tracked_from_prepared(prepared_lines(lines, stock))
+
 
-    Matching merges twins anyway; merging them once here, for all runs, with
+def merge_twins(tracked: DataFrame) -> DataFrame:
+    """Tracked lines with twins merged into one row and counted in ``copies``.
+
+    Matching merges twins anyway; merging them once, for all runs, with
     Spark's partial aggregation, spares every fold step a de-duplication.
     """
-    staged = staged_tracked_lines(lines, stock)
-    return staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return tracked.groupBy(*tracked.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def merged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    return merge_twins(staged_tracked_lines(lines, stock))
+
+
+def per_run_layout(df: DataFrame, runs: int) -> DataFrame:
+    """Spreads each run's rows over its own share of the shuffle partitions.
+
+    Writing with ``partitionBy("run_id")`` then gives each run a few files
+    (one locally, many on a cluster) instead of one small file per task and
+    run, and no run is forced into a single task: a run's rows are split by
+    a hash of the item key.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_run = max(1, partitions // max(1, runs))
+    return df.repartition(F.col("run_id"), F.pmod(F.xxhash64("item_index"), F.lit(per_run)))
 
 
 class TrackerInputs:
-    """Tracked lines of all exports, staged once, and each run's plan."""
+    """Tracked lines of all exports, staged once, and each run's plan.
+
+    ``prepared`` holds the prepared lines of every export (see
+    ``operators.prepare.prepared_lines``); ``stock`` is only checked for
+    duplicated materials, to record which runs fail.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, lines: DataFrame, stock: DataFrame,
+    def __init__(self, spark: SparkSession, path: str, prepared: DataFrame, stock: DataFrame,
                  runs: DataFrame, accounts: DataFrame):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -137,7 +164,7 @@ class TrackerInputs:
         self.accounts = small_accounts(spark, accounts)
         meta = self._read_meta()
         if meta is None:
-            self._stage(lines, stock, runs)
+            self._stage(prepared, stock, runs)
             meta = self._read_meta()
         self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0)
                       for r in meta]
@@ -150,14 +177,15 @@ class TrackerInputs:
         except AnalysisException:
             return None
 
-    def _stage(self, lines: DataFrame, stock: DataFrame, runs: DataFrame) -> None:
-        staged = merged_tracked_lines(lines, stock)
+    def _stage(self, prepared: DataFrame, stock: DataFrame, runs: DataFrame) -> None:
+        ids = run_ids(runs)
+        staged = per_run_layout(merge_twins(tracked_from_prepared(prepared)), len(ids))
         staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
         written = self.spark.read.parquet(self.tracked_path)
         per_run = written.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"),
                                                 F.sum("copies").alias("tracked_lines"))
         bad = failing_runs(stock_projection(stock)).withColumn("_bad", F.lit(True))
-        calendar = self.spark.createDataFrame([(r,) for r in run_ids(runs)], "run_id long")
+        calendar = self.spark.createDataFrame([(r,) for r in ids], "run_id long")
         meta = (calendar.join(per_run, "run_id", "left").join(bad, "run_id", "left")
                 .select("run_id", "snapshot_date", F.col("_bad").isNull().alias("passes"),
                         F.coalesce("tracked_lines", F.lit(0)).alias("tracked_lines")))
@@ -200,7 +228,8 @@ def advance_run(store: HistoryStore, inputs: TrackerInputs, run_id: int,
         return 0
     day = plan.snapshot_date
     rows = advance_rows(inputs.current(run_id), store.previous(day), run_day_of(run_id),
-                        inputs.accounts, day, weekday, lines_distinct=True)
+                        inputs.accounts, day, weekday, lines_distinct=True,
+                        previous_few_copies=store.previous_written_by_run(day))
     return store.write(rows, day, run_id)
 
 
