@@ -54,22 +54,30 @@ def with_date_checks(complete: DataFrame) -> DataFrame:
     )
 
 
+def conformed_from_checked(checked: DataFrame) -> DataFrame:
+    """The lines of ``with_date_checks`` output that passed, typed."""
+    return checked.filter(F.col("quarantine_reason").isNull()).select(*[
+        F.col(f"_{c}").alias(c) if c in ("created_on", "requested_date", "confirmed_date") else F.col(c)
+        for c in CONFORMED_COLUMNS
+    ])
+
+
+def quarantined_from_checked(checked: DataFrame, columns: list[str]) -> DataFrame:
+    """The lines of ``with_date_checks`` output that failed, as they came, with the reason."""
+    return checked.filter(F.col("quarantine_reason").isNotNull()).select(*columns, "quarantine_reason")
+
+
 def conform_types(complete: DataFrame) -> DataFrame:
     """Complete lines with typed dates; '#' becomes a null confirmation date.
 
     Lines with an invalid date are left out (see ``quarantined_lines``).
     """
-    checked = with_date_checks(complete).filter(F.col("quarantine_reason").isNull())
-    return checked.select(*[
-        F.col(f"_{c}").alias(c) if c in ("created_on", "requested_date", "confirmed_date") else F.col(c)
-        for c in CONFORMED_COLUMNS
-    ])
+    return conformed_from_checked(with_date_checks(complete))
 
 
 def quarantined_lines(complete: DataFrame) -> DataFrame:
     """Complete lines held back for an invalid date, with the failing column."""
-    checked = with_date_checks(complete).filter(F.col("quarantine_reason").isNotNull())
-    return checked.select(*complete.columns, "quarantine_reason")
+    return quarantined_from_checked(with_date_checks(complete), complete.columns)
 
 
 def with_keys(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from orderwatch.operators import prepare as pr
 from orderwatch.plans.storage import job_dir
@@ -41,12 +42,22 @@ def _mark_done(spark: SparkSession, target: str) -> None:
 
 
 def write_conformed(spark: SparkSession, lines: DataFrame, runs: int, target: str) -> None:
-    """Writes conformed lines (with keys) and quarantined lines under ``target``."""
-    complete = pr.complete_rows(lines)
-    (per_run_layout(pr.with_keys(pr.conform_types(complete)), runs)
-     .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/lines"))
-    (pr.quarantined_lines(complete).write.mode("overwrite").partitionBy("run_id")
-     .parquet(f"{target}/quarantine"))
+    """Writes conformed lines (with keys) and quarantined lines under ``target``.
+
+    Raw rows are laid out per run first, so the checks run in parallel
+    whatever the input files look like, and both outputs are written from
+    one pass over the checked rows (kept with memory-and-disk persistence,
+    which Spark recomputes from the source if an executor is lost).
+    """
+    spread = per_run_layout(pr.complete_rows(lines), runs, ("sales_document", "item_no"))
+    checked = pr.with_date_checks(spread).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (pr.with_keys(pr.conformed_from_checked(checked))
+         .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/lines"))
+        (pr.quarantined_from_checked(checked, lines.columns)
+         .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/quarantine"))
+    finally:
+        checked.unpersist()
 
 
 def conformed_table(spark: SparkSession, folder: str) -> DataFrame:

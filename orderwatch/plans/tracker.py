@@ -134,17 +134,17 @@ def merged_tracked_lines(lines: DataFrame, stock: DataFrame) -> DataFrame:
     return merge_twins(staged_tracked_lines(lines, stock))
 
 
-def per_run_layout(df: DataFrame, runs: int) -> DataFrame:
+def per_run_layout(df: DataFrame, runs: int, keys: tuple = ("item_index",)) -> DataFrame:
     """Spreads each run's rows over its own share of the shuffle partitions.
 
     Writing with ``partitionBy("run_id")`` then gives each run a few files
     (one locally, many on a cluster) instead of one small file per task and
     run, and no run is forced into a single task: a run's rows are split by
-    a hash of the item key.
+    a hash of the item key (``keys``).
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_run = max(1, partitions // max(1, runs))
-    return df.repartition(F.col("run_id"), F.pmod(F.xxhash64("item_index"), F.lit(per_run)))
+    return df.repartition(F.col("run_id"), F.pmod(F.xxhash64(*keys), F.lit(per_run)))
 
 
 class TrackerInputs:
