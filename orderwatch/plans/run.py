@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from orderwatch.operators import backlog as bl
 from orderwatch.operators import exceptions as ex
 from orderwatch.operators import prepare as pr
 from orderwatch.plans.storage import job_dir
-from orderwatch.plans.tracker import advance_rows, seed_legacy, small_accounts, staged_tracked_lines
+from orderwatch.plans.tracker import advance_rows, seed_legacy, small_accounts, tracked_from_prepared
 from orderwatch.sources import legacy as lg
 from orderwatch.sources import tables as tb
 from orderwatch.sources.history_store import NOTHING, HistoryStore
@@ -40,22 +41,26 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
     complete = pr.complete_rows(lines)
     pr.quarantined_lines(complete).write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
 
-    prepared = pr.prepared_lines(lines, stock)
-    counts = ex.delivery_exceptions(prepared).first()
-    day = counts.snapshot_date if counts else None
+    # The export's lines feed the exceptions, the tracker and the backlog:
+    # prepare them once for the whole job.
+    prepared = pr.prepared_lines(lines, stock).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = ex.delivery_exceptions(prepared).first()
+        day = counts.snapshot_date if counts else None
 
-    if day is not None:
-        tracked = staged_tracked_lines(lines, stock)
-        rows = advance_rows(tracked, store.previous(day), run_day_of(run_id),
-                            small_accounts(spark, accounts), day, weekday)
-        history_rows = store.write(rows, day, run_id)
-    else:
-        store.record(run_id, None, None, 0, NOTHING)
-        history_rows = 0
+        if day is not None:
+            tracked = tracked_from_prepared(prepared)
+            rows = advance_rows(tracked, store.previous(day), run_day_of(run_id),
+                                small_accounts(spark, accounts), day, weekday)
+            history_rows = store.write(rows, day, run_id)
+        else:
+            store.record(run_id, None, None, 0, NOTHING)
+            history_rows = 0
 
-    bl.unconfirmed_backlog(prepared).write.mode("overwrite").parquet(backlog_path)
-    rollup = bl.item_rollup(prepared)
-    short = bl.shortfall_items(rollup).count()
+        bl.unconfirmed_backlog(prepared).write.mode("overwrite").parquet(backlog_path)
+        short = bl.shortfall_items(bl.item_rollup(prepared)).count()
+    finally:
+        prepared.unpersist()
     reported = spark.read.parquet(backlog_path).count()
 
     summary = (run_id, day,
