@@ -18,7 +18,10 @@ All per-item logic runs as window functions over data that the join already
 hash-partitioned by ``item_index`` (a window keyed by ``(item_index, x)`` is
 satisfied by that partitioning), so matching adds no shuffle after the join.
 Membership in the settled set is a windowed ``max`` instead of a collected
-set, so no item's rows are ever gathered into one value.
+set, so no item's rows are ever gathered into one value. For an item too
+large for one task the same rules run as aggregates joined back
+(``match_pairs(..., hot_items=True)``), which partial aggregation and AQE's
+skew handling can split.
 """
 
 from __future__ import annotations
@@ -99,6 +102,36 @@ def balance_gap_filter(pruned: DataFrame) -> DataFrame:
     return scored.filter("balanced OR gap = min_gap")
 
 
+def prune_pairs_by_join(pairs: DataFrame) -> DataFrame:
+    """``prune_pairs`` for items too large for one task.
+
+    The settled tokens are a distinct aggregate (combined map-side) joined
+    back on (item, token) and on (item, previous token); both joins are
+    many-to-one, so AQE can split a hot item's pairs across tasks.
+    """
+    settled = pairs.filter("NOT differs").select("item_index", "token").distinct()
+    by_token = settled.withColumn("_by_token", F.lit(True))
+    by_prev = settled.selectExpr("item_index", "token AS prev_token", "true AS _by_prev")
+    flagged = (pairs.join(by_token, ["item_index", "token"], "left")
+               .join(by_prev, ["item_index", "prev_token"], "left")
+               .selectExpr("*", "coalesce(_by_token, false) AS token_settled",
+                           "coalesce(_by_prev, false) AS prev_settled")
+               .drop("_by_token", "_by_prev"))
+    return flagged.filter("NOT (differs AND (token_settled OR prev_settled))")
+
+
+def balance_gap_filter_by_join(pruned: DataFrame) -> DataFrame:
+    """``balance_gap_filter`` for items too large for one task: the item's
+    figures are a partial aggregation joined back (many-to-one)."""
+    scored = pruned.selectExpr("*", "abs(confirmed_qty - prev_qty) AS gap")
+    figures = scored.groupBy("item_index").agg(
+        F.max("open_qty").alias("_max_open"), F.sum("confirmed_qty").alias("_sum_confirmed"),
+        F.min("gap").alias("min_gap"))
+    joined = scored.join(figures, "item_index").selectExpr(
+        "*", "_max_open = _sum_confirmed AS balanced").drop("_max_open", "_sum_confirmed")
+    return joined.filter("balanced OR gap = min_gap")
+
+
 # changed: a previous token exists and differs; improved: the promised day
 # moved earlier, or there is no previous day.
 CHANGE_FLAGS = [
@@ -111,10 +144,18 @@ def flag_changes(kept: DataFrame) -> DataFrame:
     return kept.selectExpr("*", *CHANGE_FLAGS)
 
 
-def confirmation_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
+def match_pairs(pairs: DataFrame, hot_items: bool = False) -> DataFrame:
+    """Pruning and the balance filter, as windows over the join's partitions,
+    or (``hot_items``) as aggregates joined back, for items too large for one task."""
+    if hot_items:
+        return balance_gap_filter_by_join(prune_pairs_by_join(pairs))
+    return balance_gap_filter(prune_pairs(pairs))
+
+
+def confirmation_changes(current: DataFrame, previous: DataFrame, hot_items: bool = False) -> DataFrame:
     """The kept pairs of current lines against the previous snapshot, flagged."""
     pairs = candidate_pairs(current, previous)
-    return flag_changes(balance_gap_filter(prune_pairs(pairs)))
+    return flag_changes(match_pairs(pairs, hot_items))
 
 
 def lost_lines(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("hot_items", [False, True])
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_matching_case(spark, case):
+def test_matching_case(spark, case, hot_items):
     prev_tokens, lines, rows, changed, improved = CASES[case]
     current = tracked(spark, "I1", lines)
     prev = empty_history(spark) if prev_tokens is None else previous(spark, "I1", prev_tokens)
-    out = confirmation_changes(current, prev).collect()
+    out = confirmation_changes(current, prev, hot_items).collect()
     assert len(out) == rows
     assert sum(r.changed for r in out) == changed
     assert sum(r.improved for r in out) == improved
