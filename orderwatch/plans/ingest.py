@@ -139,3 +139,21 @@ WHERE starts_with(d.sheet_name, 'orders_') AND d.row_no > 2
   AND len(list_filter(d.cells, lambda x: x IS NOT NULL)) > 0
 """
 del _ORDER_PICKS
+
+
+def _stock_pick(name: str) -> str:
+    return (f"(SELECT value FROM hp WHERE hp.file_name = d.file_name AND hp.sheet_name = d.sheet_name "
+            f"AND hp.row_no = d.row_no AND hp.header = '{name}' ORDER BY position LIMIT 1)")
+
+
+STOCK_SHEET_INGEST_SQL = f"""
+WITH hp AS ({HEADER_PROMOTION_SQL})
+SELECT d.file_name, d.row_no, {_stock_pick('Material')} AS material,
+       {_stock_pick('Material_Description')} AS material_text,
+       CASE WHEN regexp_full_match({_stock_pick('Total_Stock')}, '\\s*[+-]?[0-9]+\\s*')
+            THEN TRY_CAST(trim({_stock_pick('Total_Stock')}) AS BIGINT) END AS total_stock,
+       {_stock_pick('Valuation_Class')} AS valuation_class
+FROM sheet_rows d
+WHERE starts_with(d.sheet_name, 'stock_') AND d.row_no > 1
+  AND len(list_filter(d.cells, lambda x: x IS NOT NULL)) > 0
+"""
