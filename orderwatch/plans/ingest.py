@@ -157,3 +157,37 @@ FROM sheet_rows d
 WHERE starts_with(d.sheet_name, 'stock_') AND d.row_no > 1
   AND len(list_filter(d.cells, lambda x: x IS NOT NULL)) > 0
 """
+
+
+_DIGITS = "'[0-9]+'"
+_FILE_DAY = ("CAST(try_strptime(regexp_extract(file_name, '([0-9]{2}[.][0-9]{2}[.][0-9]{4})', 1), "
+             "'%d.%m.%Y') AS DATE)")
+
+SHEET_BACKLOG_SQL = f"""
+WITH e AS ({EXPORT_INGEST_SQL}),
+c AS (SELECT * FROM e WHERE {" AND ".join(f"{c} IS NOT NULL" for c in EXPORT_COLUMNS)}),
+t AS (SELECT file_name, sales_document, item_no, doc_category, material, material_text, customer_id,
+             customer_name, customer_ref, product_line, planner,
+             {sql.parsed_date('created_on')} AS created_on,
+             {sql.parsed_date('requested_date')} AS requested_date,
+             CASE WHEN confirmed_date = '#' THEN NULL ELSE {sql.parsed_date('confirmed_date')} END AS confirmed_date,
+             CAST(order_qty AS BIGINT) AS order_qty, CAST(confirmed_qty AS BIGINT) AS confirmed_qty
+      FROM c
+      WHERE {sql.parsed_date('created_on')} IS NOT NULL AND {sql.parsed_date('requested_date')} IS NOT NULL
+        AND (confirmed_date = '#' OR {sql.parsed_date('confirmed_date')} IS NOT NULL)
+        AND regexp_full_match(order_qty, {_DIGITS}) AND regexp_full_match(confirmed_qty, {_DIGITS})
+        AND regexp_full_match(delivered_qty, {_DIGITS})),
+i AS (SELECT file_name, sales_document || '_' || item_no AS item_index,
+             max(product_line) AS product_line, max(customer_id) AS customer_id,
+             max(customer_name) AS customer_name, max(sales_document) AS sales_document,
+             max(customer_ref) AS customer_ref, max(item_no) AS item_no, max(material) AS material,
+             max(material_text) AS material_text, max(planner) AS planner, max(created_on) AS created_on,
+             max(requested_date) AS requested_date, max(confirmed_date) AS confirmed_date,
+             max(order_qty) AS order_qty, CAST(max(order_qty) - sum(confirmed_qty) AS BIGINT) AS not_confirmed
+      FROM t WHERE doc_category = 'Order' GROUP BY file_name, sales_document || '_' || item_no)
+SELECT file_name, product_line, customer_id, customer_name, sales_document, customer_ref, item_no, material,
+       material_text, planner, created_on, requested_date, confirmed_date, order_qty, not_confirmed
+FROM i
+WHERE not_confirmed > 0 AND requested_date <= {_FILE_DAY} + INTERVAL 42 DAY
+  AND created_on <= {_FILE_DAY} - INTERVAL 14 DAY
+"""
