@@ -89,3 +89,17 @@ def test_fold_with_aggregate_matching_equals_brute_force(spark, exports, tmp_pat
     backfill(store, inputs, hot_item_lines=0)
     want = Counter({tuple(_norm(v) for v in k): n for k, n in synthetic.brute_backfill(tables).items()})
     assert rows_of(store.read()) == want
+
+
+def test_history_wide_layout(spark, exports):
+    folder, _ = exports
+    store = history.backfill_store(spark, folder)
+    latest = max(store.snapshot_dates())
+    rows = store.read([latest])
+    wide = history.history_wide(spark, folder)
+    labels = [c for c in wide.columns if c.startswith("Confirmation_")]
+    assert labels == sorted(labels, reverse=True)
+    assert labels[0] == f"Confirmation_{latest:%Y.%m.%d}"
+    assert wide.count() == rows.count()
+    newest = Counter(r[0] for r in wide.select(f"`{labels[0]}`").collect())
+    assert newest == Counter(r.token for r in rows.select("token").collect())
