@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from orderwatch.llm.numbering import number_rows
 from orderwatch.llm.storage import settled
+from orderwatch.llm.wordhash import mix
 from orderwatch.sources.tables import read_table
 
 ROUNDS = 6
 SHARDS = 16
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """The finaliser of splitmix64: every input bit reaches every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def permute(numbers, n: int, seed: int = 0, inverse: bool = False) -> np.ndarray:
     """The place of each row number in a shuffle of 0..n-1, or with ``inverse``
     the row number at each place.
@@ -37,7 +31,7 @@ def permute(numbers, n: int, seed: int = 0, inverse: bool = False) -> np.ndarray
     """
     half = np.uint64(max(1, (max(n - 1, 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = _mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 + np.uint64(seed % 2**64))
     out = np.asarray(numbers, dtype=np.uint64).copy()
     if out.size and int(out.max()) >= n:
@@ -47,10 +41,10 @@ def permute(numbers, n: int, seed: int = 0, inverse: bool = False) -> np.ndarray
         left, right = out[walking] >> half, out[walking] & mask
         if inverse:
             for key in keys[::-1]:
-                left, right = right ^ (_mix(left + key) & mask), left
+                left, right = right ^ (mix(left + key) & mask), left
         else:
             for key in keys:
-                left, right = right, left ^ (_mix(right + key) & mask)
+                left, right = right, left ^ (mix(right + key) & mask)
         out[walking] = (left << half) | right
         walking = walking[out[walking] >= n]
     return out.astype(np.int64)
