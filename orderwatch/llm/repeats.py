@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def _packed(rows: list[tuple], columns: int) -> pa.RecordBatch:
                                       ["bucket", *(f"c{i}" for i in range(columns))])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], columns: int) -> list[np.ndarray]:
+def _gathered(batches: Iterable[pa.RecordBatch], columns: int) -> list[np.ndarray]:
     parts = [[np.frombuffer(c.as_buffer(), np.int64) for c in row] for batch in batches
              for row in zip(*(batch.column(i + 1) for i in range(columns)), strict=True)]
     return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * columns
@@ -78,6 +79,26 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _again(node: np.ndarray, gram: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each suffix repeats the passage of a smaller document among these."""
+    order = np.lexsort((owner, gram, node))
+    starts = _starts(node[order], gram[order])
+    smallest = np.repeat(owner[order][starts], np.diff(starts, append=len(node)))
+    again = np.empty(len(node), bool)
+    again[order] = owner[order] != smallest
+    return again
+
+
+def _runs(owner: np.ndarray, first: np.ndarray, passage: int) -> list[np.ndarray]:
+    """Owner, first word and end of the passages that begin at ``first``, with
+    those that begin word after word merged into one."""
+    order = np.lexsort((first, owner))
+    owner, first = owner[order], first[order]
+    begins = _starts(owner, first - np.arange(len(first)))
+    ends = first[np.append(begins[1:], len(first)) - 1] + passage if len(first) else first
+    return [owner[begins], first[begins], ends]
+
+
 def shared_grams(docs: DataFrame, passage: int, buckets: int) -> DataFrame:
     """doc_id, gram, docs: the smallest grams that several documents have."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,21 +145,23 @@ def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
                 common = counts[at[first]] >= COMMON
                 parts.append((least[first], node, np.full(len(first), doc.as_py()), first, np.where(common, node, least[first])))
             gram, node, owner, first, prefix = (np.concatenate(c) for c in zip(*parts, strict=True))
-            yield _packed(list(_dealt(_bucket(prefix.view(np.uint64), buckets), buckets, gram, node, owner, first)), 4)
+            # Documents at hand settle their repeats among themselves; of those with
+            # equal passages only the smallest goes on to meet the rest.
+            again = _again(node, gram, owner)
+            runs = _runs(owner[again], first[again], passage)
+            rows = [(-1 - int(runs[0][0] % buckets), *(r.tobytes() for r in runs), b"")] if len(runs[0]) else []
+            gram, node, owner, first, prefix = (c[~again] for c in (gram, node, owner, first, prefix))
+            yield _packed([*rows, *_dealt(_bucket(prefix.view(np.uint64), buckets), buckets, gram, node, owner, first)], 4)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, node, owner, first = _gathered(batches, 4)
-        order = np.lexsort((owner, gram, node))
-        gram, node, owner, first = gram[order], node[order], owner[order], first[order]
-        starts = _starts(node, gram)
-        smallest = np.repeat(owner[starts], np.diff(starts, append=len(node)))
-        again = owner != smallest
-        owner, first = owner[again], first[again]
-        order = np.lexsort((first, owner))
-        owner, first = owner[order], first[order]
-        begins = _starts(owner, first - np.arange(len(first)))
-        ends = first[np.append(begins[1:], len(first)) - 1] + passage if len(first) else first
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (owner[begins], first[begins], ends)], ["doc_id", "first", "end"])
+        names, parts = ["doc_id", "first", "end"], []
+        for batch in batches:
+            settled_here = pc.less(batch.column(0), 0)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _gathered([batch.filter(settled_here)], 3)], names)
+            parts.append(batch.filter(pc.invert(settled_here)))
+        gram, node, owner, first = _gathered(parts, 4)
+        again = _again(node, gram, owner)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _runs(owner[again], first[again], passage)], names)
 
     packed = docs.join(grams, "doc_id").select("doc_id", F.encode("text", "UTF-8"), "grams", "docs").mapInArrow(
         suffixes, "bucket int, grams binary, nodes binary, docs binary, firsts binary")
