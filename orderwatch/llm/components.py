@@ -16,8 +16,8 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (smallest reachable id) of every node that has an
-    edge in ``edges`` (a, b) to another node.
+    """``id`` and ``component`` (smallest reachable id) of every node that can
+    reach a smaller one over ``edges`` (a, b).
 
     Each round links the larger neighbours of every node to its smallest one,
     then the smaller ones, until every component is a star around its smallest

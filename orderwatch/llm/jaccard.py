@@ -159,9 +159,10 @@ COPY, SHARED = 0, 1
 
 def _segments(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """The keys of all documents, packed by the bucket that groups them. Equal
-    sets in a batch are listed once; bucket -1 - n names the first of each."""
+    sets in a batch are listed once; rows of negative buckets name the first of
+    each, and hold the sizes and sketches of all."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in filter(len, batches):
             ids = batch.column(0).to_numpy()
             first: dict[bytes, int] = {}
             firsts, sizes, keys, sketches = ids.copy(), np.zeros(len(ids), np.int64), [], []
@@ -180,7 +181,7 @@ def _segments(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFr
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(-1 - number, ids.tobytes(), firsts.tobytes(), sizes.tobytes(), np.concatenate(sketches).tobytes())]
+            rows = [(-1 - int(ids[0] % buckets), ids.tobytes(), firsts.tobytes(), sizes.tobytes(), np.concatenate(sketches).tobytes())]
             for b in np.flatnonzero(np.diff(cuts)):
                 part = order[cuts[b]:cuts[b + 1]]
                 rows.append((b, owners[part].tobytes(), keys[part].tobytes(), of[part].tobytes(), skips[part].tobytes()))
