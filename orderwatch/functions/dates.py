@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exports write days as four digits, '.', two digits, '.', two digits.
-EXPORT_DATE_PATTERN = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"
+EXPORT_DATE_PATTERN = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"
 EXPORT_DATE_FORMAT = "yyyy.MM.dd"
 
 # Day names Spark's next_day understands, Monday first.
@@ -23,7 +23,7 @@ def parse_export_date_sql(text: str) -> str:
     """SQL for :func:`parse_export_date` of the SQL expression ``text``."""
     # Once the shape is checked, casting 'yyyy-MM-dd' is cheaper than parsing
     # with a pattern and rejects the same impossible days (2023.02.30).
-    return (f"CASE WHEN {text} RLIKE '^[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}$' "
+    return (f"CASE WHEN {text} RLIKE '^[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}\\\\z' "
             f"THEN try_cast(replace({text}, '.', '-') AS DATE) END")
 
 
@@ -91,7 +91,7 @@ def snapshot_label(c: Column | str, prefix: str = "Confirmation_") -> Column:
 def label_date(c: Column | str, prefix: str = "Confirmation_") -> Column:
     """The day written after the label prefix, or null."""
     c = _col(c)
-    return F.when(c.startswith(prefix), parse_export_date(F.substring(c, len(prefix) + 1, 1 << 16)))
+    return F.when(c.startswith(prefix), parse_export_date(F.substring(c, len(prefix) + 1, 2**31 - 1)))
 
 
 def file_day(file_name: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A whole number: optional sign and digits, surrounding spaces ignored.
 WHOLE_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Digits only: the form export quantities must take.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

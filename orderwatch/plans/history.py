@@ -403,7 +403,7 @@ def promise_drift_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def material_overdue_available(spark: SparkSession, folder: str) -> DataFrame:
     rows = backfill_store(spark, folder).read().filter(fo.has_tag(fo.AVAILABLE_TAG))
-    material = F.substring(F.col("so_mat_index"), F.instr("so_mat_index", "_") + 1, 1 << 16)
+    material = F.substring(F.col("so_mat_index"), F.instr("so_mat_index", "_") + 1, 2**31 - 1)
     return rows.withColumn("material", material).groupBy("snapshot_date", "material").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("open_qty").alias("open_qty"),
         F.max("total_stock").alias("total_stock"))

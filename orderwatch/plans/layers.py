@@ -60,6 +60,11 @@ def write_conformed(spark: SparkSession, lines: DataFrame, runs: int, target: st
         checked.unpersist()
 
 
+def _with_long_run(lines: DataFrame) -> DataFrame:
+    """Spark reads the partition column ``run_id`` as int where it fits; exports number it as bigint."""
+    return lines.withColumn("run_id", F.col("run_id").cast("bigint"))
+
+
 def conformed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed order lines of every export: CONFORMED_COLUMNS plus item keys."""
     target = f"{job_dir(spark, folder)}/conformed"
@@ -67,13 +72,13 @@ def conformed_table(spark: SparkSession, folder: str) -> DataFrame:
         runs = len(tb.run_ids(tb.export_runs(spark, folder)))
         write_conformed(spark, tb.order_lines(spark, folder), runs, target)
         _mark_done(spark, target)
-    return spark.read.parquet(f"{target}/lines")
+    return _with_long_run(spark.read.parquet(f"{target}/lines"))
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Complete lines held back for a bad date, with the failing column."""
     conformed_table(spark, folder)
-    return spark.read.parquet(f"{job_dir(spark, folder)}/conformed/quarantine")
+    return _with_long_run(spark.read.parquet(f"{job_dir(spark, folder)}/conformed/quarantine"))
 
 
 def conformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -423,7 +423,7 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     on hand and the quantity stock cannot cover. Stock is compared, never
     allocated to lines."""
     tracked = ex.tracked_lines(prepared(spark, folder)).withColumn(
-        "material", F.substring("so_mat_index", F.instr("so_mat_index", "_") + 1, 1 << 16))
+        "material", F.substring("so_mat_index", F.instr("so_mat_index", "_") + 1, 2**31 - 1))
     per_material = tracked.groupBy("run_id", "material").agg(
         F.count(F.lit(1)).alias("tracked_lines"), F.sum("open_qty").alias("open_qty"),
         F.max("total_stock").alias("total_stock"))
