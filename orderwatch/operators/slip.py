@@ -90,7 +90,7 @@ def held_out_auc(rows: DataFrame, split_date) -> float:
 
 def score_latest(rows: DataFrame, latest) -> DataFrame:
     """Trains on every labelled snapshot before ``latest`` and scores its rows."""
-    weights, intercept = fit_weights(features(labelled(rows.filter(F.col("snapshot_date") < latest))))
+    weights, intercept = fit_weights(features(labelled(rows).filter(F.col("snapshot_date") < latest)))
     current = features(rows.filter(F.col("snapshot_date") == latest))
     return current.select("snapshot_date", "item_index", "customer_name", "token",
                           score_column(weights, intercept).alias("slip_probability"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import run_day_of, snapshot_label
+from orderwatch.functions.tokens import decode_token
 from orderwatch.operators import exceptions as ex
 from orderwatch.operators import focus as fo
 from orderwatch.operators import matching as mt
@@ -462,3 +463,28 @@ def slip_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from orderwatch.operators.slip import score_latest
     store = backfill_store(spark, folder)
     return score_latest(store.read(), max(store.snapshot_dates()))
+
+
+def promises(rows: DataFrame, oldest: dt.date | None) -> DataFrame:
+    """Distinct promises in history rows: item_index, snapshot_date, token and its parts.
+
+    Trails repeat the tokens of earlier snapshots, so they count only before
+    ``oldest``, the first dated snapshot of the store.
+    """
+    own = rows.select("item_index", "snapshot_date", "token")
+    older = (rows.select("item_index", F.inline("trail"))
+             .filter(F.col("snapshot_date") < F.lit(oldest).cast("date")))
+    decoded = decode_token("token")
+    return (own.unionByName(older).filter(F.col("token").isNotNull()).distinct()
+            .select("item_index", "snapshot_date", "token", decoded["date"].alias("promised_date"),
+                    decoded["qty"].alias("confirmed_qty"), decoded["open"].alias("open_qty")))
+
+
+def tracker_item_history(spark: SparkSession, folder: str, item_index: str | None = None) -> DataFrame:
+    """What was promised for each item (or one) in every snapshot, in date order."""
+    store = backfill_store(spark, folder)
+    rows = store.read()
+    if item_index is not None:
+        rows = rows.filter(F.col("item_index") == item_index)
+    return promises(rows, min(store.snapshot_dates(), default=None)).orderBy(
+        "item_index", "snapshot_date", "promised_date")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import file_day, parse_export_date
@@ -12,7 +11,7 @@ from orderwatch.operators import backlog as bl
 from orderwatch.operators.prepare import NOT_CONFIRMED, SALES_ORDER, no_nulls, with_keys
 from orderwatch.plans import sql
 from orderwatch.plans.storage import job_dir
-from orderwatch.session import known_missing
+from orderwatch.session import exists
 from orderwatch.schema import BACKLOG_COLUMNS, EXPORT_COLUMNS
 from orderwatch.sources import sheets as sh
 from orderwatch.sources import tables as tb
@@ -32,14 +31,11 @@ def append_new_files(spark: SparkSession, rows: DataFrame, target: str) -> DataF
     A workbook already ingested is skipped, so rerunning over a folder that
     gained new exports reads and writes only the new ones.
     """
-    if not known_missing(target):
-        try:
-            done = spark.read.parquet(target).select("file_name").distinct()
-            rows = rows.join(done, "file_name", "left_anti")
-        except AnalysisException:
-            pass
+    stored = spark.read.schema(rows.schema)
+    if exists(spark, target):
+        rows = rows.join(stored.parquet(target).select("file_name").distinct(), "file_name", "left_anti")
     rows.write.mode("append").partitionBy("file_name").parquet(target)
-    return spark.read.parquet(target)
+    return stored.parquet(target)
 
 
 def export_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -95,7 +91,36 @@ def sheet_backlog(spark: SparkSession, folder: str, target: str | None = None) -
     backlog, quarantined = workbook_backlog(export_ingest(spark, folder))
     quarantined.write.mode("overwrite").partitionBy("file_name").parquet(f"{base}/quarantine")
     backlog.write.mode("overwrite").partitionBy("file_name").parquet(f"{base}/reports")
-    return spark.read.parquet(f"{base}/reports").select("file_name", *BACKLOG_COLUMNS)
+    return spark.read.schema(backlog.schema).parquet(f"{base}/reports").select("file_name", *BACKLOG_COLUMNS)
+
+
+def failing_columns(lines: DataFrame, quantities: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line and export column that holds it back: file_name, run_id,
+    row_no, sales_document, item_no, failing_column and the text found there."""
+    def fails(name: str) -> Column:
+        value = F.col(name)
+        wrong = value.isNull()
+        if name in ("created_on", "requested_date"):
+            wrong = wrong | parse_export_date(name).isNull()
+        elif name == "confirmed_date":
+            wrong = wrong | ((value != NOT_CONFIRMED) & parse_export_date(name).isNull())
+        elif name in quantities:
+            wrong = wrong | ~value.rlike(DIGITS_PATTERN)
+        return F.when(wrong, F.struct(F.lit(name).alias("failing_column"), value.cast("string").alias("value")))
+
+    found = F.array_compact(F.array(*[fails(name) for name in EXPORT_COLUMNS]))
+    return lines.select("file_name", F.col("run_id").cast("bigint").alias("run_id"),
+                        F.col("row_no").cast("bigint").alias("row_no"), "sales_document", "item_no",
+                        F.inline(found))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line held back for a gap, a bad date or a bad quantity, from
+    the order-line table and from raw workbooks, so planners can fix the export."""
+    names = tb.export_runs(spark, folder).select("run_id", "file_name")
+    lines = tb.order_lines(spark, folder).join(names, "run_id", "left").withColumn("row_no", F.lit(None))
+    sheets = export_ingest(spark, folder).withColumn("run_id", F.lit(None))
+    return failing_columns(lines).unionByName(failing_columns(sheets, QUANTITY_COLUMNS))
 
 
 # -- reference SQL ---------------------------------------------------------------------

@@ -11,16 +11,15 @@ run_id.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from orderwatch.operators import prepare as pr
 from orderwatch.plans.storage import job_dir
-from orderwatch.plans.tracker import per_run_layout
+from orderwatch.plans.tracker import balanced_by_run
 from orderwatch.schema import CONFORMED_COLUMNS
-from orderwatch.session import known_missing
+from orderwatch.session import exists
 from orderwatch.sources import tables as tb
 
 
@@ -28,12 +27,7 @@ def _is_done(spark: SparkSession, target: str) -> bool:
     """Whether the layer under ``target`` was written to the end (its marker
     is written last; output committers may not leave markers of their own)."""
     marker = f"{target}/_done"
-    if known_missing(marker):
-        return False
-    try:
-        return spark.read.json(marker).count() > 0
-    except AnalysisException:
-        return False
+    return exists(spark, marker) and spark.read.schema("done boolean").json(marker).count() > 0
 
 
 def _mark_done(spark: SparkSession, target: str) -> None:
@@ -41,16 +35,15 @@ def _mark_done(spark: SparkSession, target: str) -> None:
         f"{target}/_done")
 
 
-def write_conformed(spark: SparkSession, lines: DataFrame, runs: int, target: str) -> None:
+def write_conformed(lines: DataFrame, target: str) -> None:
     """Writes conformed lines (with keys) and quarantined lines under ``target``.
 
-    Raw rows are laid out per run first, so the checks run in parallel
-    whatever the input files look like, and both outputs are written from
-    one pass over the checked rows (kept with memory-and-disk persistence,
+    Complete rows are balanced over the tasks first, so the checks run in
+    parallel whatever the input files look like and a large export is written
+    by several tasks. Both outputs come from one pass over the checked rows (kept with memory-and-disk persistence,
     which Spark recomputes from the source if an executor is lost).
     """
-    spread = per_run_layout(pr.complete_rows(lines), runs, ("sales_document", "item_no"))
-    checked = pr.with_date_checks(spread).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = pr.with_date_checks(balanced_by_run(pr.complete_rows(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (pr.with_keys(pr.conformed_from_checked(checked))
          .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/lines"))
@@ -60,25 +53,26 @@ def write_conformed(spark: SparkSession, lines: DataFrame, runs: int, target: st
         checked.unpersist()
 
 
-def _with_long_run(lines: DataFrame) -> DataFrame:
-    """Spark reads the partition column ``run_id`` as int where it fits; exports number it as bigint."""
-    return lines.withColumn("run_id", F.col("run_id").cast("bigint"))
+def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A written table with the columns of ``like``, also when it has no rows."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def conformed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed order lines of every export: CONFORMED_COLUMNS plus item keys."""
     target = f"{job_dir(spark, folder)}/conformed"
     if not _is_done(spark, target):
-        runs = len(tb.run_ids(tb.export_runs(spark, folder)))
-        write_conformed(spark, tb.order_lines(spark, folder), runs, target)
+        write_conformed(tb.order_lines(spark, folder), target)
         _mark_done(spark, target)
-    return _with_long_run(spark.read.parquet(f"{target}/lines"))
+    like = pr.with_keys(pr.conform_types(tb.order_lines(spark, folder)))
+    return _stored(spark, f"{target}/lines", like)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Complete lines held back for a bad date, with the failing column."""
     conformed_table(spark, folder)
-    return _with_long_run(spark.read.parquet(f"{job_dir(spark, folder)}/conformed/quarantine"))
+    return _stored(spark, f"{job_dir(spark, folder)}/conformed/quarantine",
+                   pr.quarantined_lines(tb.order_lines(spark, folder)))
 
 
 def conformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -419,13 +419,18 @@ WHERE day IS NOT NULL
 # -- planning reports ------------------------------------------------------------------
 
 def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export and material: tracked lines, their open quantity, the stock
-    on hand and the quantity stock cannot cover. Stock is compared, never
-    allocated to lines."""
-    tracked = ex.tracked_lines(prepared(spark, folder)).withColumn(
-        "material", F.substring("so_mat_index", F.instr("so_mat_index", "_") + 1, 2**31 - 1))
-    per_material = tracked.groupBy("run_id", "material").agg(
-        F.count(F.lit(1)).alias("tracked_lines"), F.sum("open_qty").alias("open_qty"),
+    """Per export and material: tracked lines, the open quantity of their items,
+    the stock on hand and the quantity stock cannot cover. Stock is compared,
+    never allocated to lines.
+
+    Every schedule line repeats its item's ordered quantity, so an item counts
+    it once, less the deliveries of all its lines.
+    """
+    items = ex.classify_lines(prepared(spark, folder)).groupBy("run_id", "material", "item_index").agg(
+        F.count_if("tracked").alias("tracked_lines"), F.max("total_stock").alias("total_stock"),
+        F.greatest(F.max("order_qty") - F.sum("delivered_qty"), F.lit(0)).alias("open_qty"))
+    per_material = items.filter("tracked_lines > 0").groupBy("run_id", "material").agg(
+        F.sum("tracked_lines").alias("tracked_lines"), F.sum("open_qty").alias("open_qty"),
         F.max("total_stock").alias("total_stock"))
     return per_material.withColumn(
         "uncovered_qty",
@@ -434,10 +439,14 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STOCK_COVER_SQL = f"""
-SELECT run_id, substr(so_mat_index, strpos(so_mat_index, '_') + 1) AS material, count(*) AS tracked_lines,
-       CAST(sum(open_qty) AS BIGINT) AS open_qty, max(total_stock) AS total_stock,
-       CAST(greatest(sum(open_qty) - greatest(coalesce(max(total_stock), 0), 0), 0) AS BIGINT) AS uncovered_qty
-FROM ({sql.TRACKED}) t GROUP BY ALL
+WITH i AS (
+  SELECT run_id, material, item_index, count(*) FILTER (WHERE tracked) AS lines, max(total_stock) AS stock,
+         greatest(max(order_qty) - sum(delivered_qty), 0) AS open_qty
+  FROM ({sql.CLASSIFIED_PREPARED}) c GROUP BY ALL)
+SELECT run_id, material, CAST(sum(lines) AS BIGINT) AS tracked_lines, CAST(sum(open_qty) AS BIGINT) AS open_qty,
+       max(stock) AS total_stock,
+       CAST(greatest(sum(open_qty) - greatest(coalesce(max(stock), 0), 0), 0) AS BIGINT) AS uncovered_qty
+FROM i WHERE lines > 0 GROUP BY run_id, material
 """
 
 # Age bands of backlog items, in whole weeks between creation and the export day.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,18 +68,18 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
                counts.tracked_lines if counts else 0,
                short, reported, history_rows)
     row = spark.createDataFrame([summary], SUMMARY_SCHEMA)
-    row.withColumn("recorded_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))) \
-        .coalesce(1).write.mode("append").parquet(summary_path)
+    (row.drop("run_id").withColumn("recorded_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+     .coalesce(1).write.mode("overwrite").parquet(f"{summary_path}/run_id={run_id}"))
     return row
 
 
 def fulfilment_run(spark: SparkSession, folder: str, run_id: int | None = None,
                    store_path: str | None = None) -> DataFrame:
-    """The daily job for one export (default the earliest) over a history
-    store that starts from the legacy sheet."""
+    """The daily job for one export (default the earliest). Its history store
+    starts from the legacy sheet and lasts: each export continues the runs before it."""
     run = tb.first_run_id(spark, folder) if run_id is None else run_id
     base = job_dir(spark, folder)
-    store = HistoryStore(spark, store_path or f"{base}/daily-{uuid.uuid4().hex[:8]}/history")
+    store = HistoryStore(spark, store_path or f"{base}/daily/history")
     seed_legacy(store, lg.legacy_history_import(tb.tracker_sheets(spark, folder)))
     out = store.path.rsplit("/", 1)[0]
     return run_export(spark, tb.order_lines(spark, folder), tb.stock_levels(spark, folder),

@@ -6,18 +6,22 @@ import os
 
 from pyspark.sql import SparkSession
 
-from orderwatch.session import code_version, fingerprint, work_dir
+from orderwatch.session import fingerprint, work_dir
 from orderwatch.sources.tables import TABLES, table_path
 
 
+# Raise it when stored tables change their columns or meaning.
+LAYOUT = "2"
+
+
 def job_dir(spark: SparkSession, folder: str) -> str:
-    """``<work folder>/orderwatch/<digest of inputs and code>``.
+    """``<work folder>/orderwatch/<digest of inputs and layout>``.
 
-    Results derived from the same inputs by the same code share a folder, so
+    Results derived from the same inputs in the same layout share a folder, so
     an expensive fold (the tracker backfill) is reused and resumed, never
     mixed with results of other inputs.
     """
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     name = os.path.abspath(local) if os.path.exists(local) else folder
     paths = [table_path(name, t) for t in TABLES]
-    return f"{work_dir(spark)}/orderwatch/{fingerprint(paths, code_version())}"
+    return f"{work_dir(spark)}/orderwatch/{fingerprint(spark, paths, LAYOUT)}"

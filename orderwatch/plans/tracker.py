@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,7 @@ from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS, TRAIL_TYPE
 from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, HistoryStore
 from orderwatch.sources.tables import run_ids
-from orderwatch.session import known_missing
+from orderwatch.session import exists
 
 TRACKED_SCHEMA = T.StructType([
     T.StructField("item_index", T.StringType()),
@@ -130,18 +129,13 @@ def merge_twins(tracked: DataFrame) -> DataFrame:
     return tracked.groupBy(*tracked.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def balanced_by_run(df: DataFrame) -> DataFrame:
+    """Rows grouped by run in tasks of similar size.
 
-def per_run_layout(df: DataFrame, runs: int, keys: tuple = ("item_index",)) -> DataFrame:
-    """Spreads each run's rows over its own share of the shuffle partitions.
-
-    Writing with ``partitionBy("run_id")`` then gives each run a few files
-    (one locally, many on a cluster) instead of one small file per task and
-    run, and no run is forced into a single task: a run's rows are split by
-    a hash of the item key (``keys``).
+    Writing with ``partitionBy("run_id")`` then gives small runs one file
+    each, while adaptive execution splits a large run over several tasks.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_run = max(1, partitions // max(1, runs))
-    return df.repartition(F.col("run_id"), F.pmod(F.xxhash64(*keys), F.lit(per_run)))
+    return df.hint("rebalance", "run_id")
 
 
 class TrackerInputs:
@@ -160,23 +154,20 @@ class TrackerInputs:
         self.meta_path = f"{self.path}/meta"
         self.accounts = small_accounts(spark, accounts)
         meta = self._read_meta()
-        if meta is None:
+        if not meta:
             self._stage(prepared, stock, runs)
             meta = self._read_meta()
         self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0,
                               r.largest_item or 0) for r in meta]
 
     def _read_meta(self):
-        if known_missing(self.meta_path):
-            return None
-        try:
-            return self.spark.read.schema(META_SCHEMA).json(self.meta_path).orderBy("run_id").collect()
-        except AnalysisException:
-            return None
+        if not exists(self.spark, self.meta_path):
+            return []
+        return self.spark.read.schema(META_SCHEMA).json(self.meta_path).orderBy("run_id").collect()
 
     def _stage(self, prepared: DataFrame, stock: DataFrame, runs: DataFrame) -> None:
         ids = run_ids(runs)
-        staged = per_run_layout(merge_twins(tracked_from_prepared(prepared)), len(ids))
+        staged = balanced_by_run(merge_twins(tracked_from_prepared(prepared)))
         staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
         written = self.spark.read.parquet(self.tracked_path)
         per_item = written.groupBy("run_id", "item_index").agg(

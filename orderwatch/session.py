@@ -46,48 +46,44 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def fingerprint(paths: Iterable[str], extra: str = "") -> str:
-    """A short digest of input paths (and of their size and age when local).
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system knows it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    files, where = file_system(spark, path)
+    return files.exists(where)
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str], extra: str = "") -> str:
+    """A short digest of input paths and of the name, size and age of their files.
 
     Used to name materialised intermediate tables so that a table is reused
-    only for the same inputs and the same code.
+    only for the same inputs.
     """
     digest = hashlib.sha1(extra.encode())
     for path in sorted(paths):
         digest.update(path.encode())
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.exists(local):
-            for root, _, files in os.walk(local) if os.path.isdir(local) else [("", [], [local])]:
-                for name in sorted(files):
-                    st = os.stat(os.path.join(root, name))
-                    digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
+        files, where = file_system(spark, path)
+        if files.exists(where):
+            found, entries = files.listFiles(where, True), []
+            while found.hasNext():
+                entry = found.next()
+                entries.append(f"{entry.getPath().toString()}:{entry.getLen()}:{entry.getModificationTime()}")
+            digest.update("\n".join(sorted(entries)).encode())
     return digest.hexdigest()[:16]
 
 
-def code_version() -> str:
-    """Digest of this package's source, so stored results follow code changes."""
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for base, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(base, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
-
-
-def local_folder(path: str) -> str | None:
-    """The local folder of a ``file:`` or scheme-less path, else None."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return None if "://" in path else path
-
-
-def known_missing(path: str) -> bool:
-    """True when ``path`` is local and does not exist (remote paths: False).
-
-    Lets readers skip a read that would fail, and keeps a failed probe out of
-    the logs; remote paths are still probed by reading them.
-    """
-    local = local_folder(path)
-    return local is not None and not os.path.exists(local)
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Writes a small file under a temporary name and renames it, so a reader
+    never sees half of it."""
+    files, final = file_system(spark, f"{folder}/{name}")
+    _, partial = file_system(spark, f"{folder}/_{name}.tmp")
+    out = files.create(partial)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(partial, final):
+        raise OSError(f"could not write {folder}/{name}")

@@ -21,17 +21,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwatch.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
-from orderwatch.session import known_missing, local_folder
+from orderwatch.session import exists, write_text
 
 # Stored columns: snapshot_date lives in the folder name.
 FILE_SCHEMA = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "snapshot_date"])
@@ -53,6 +51,10 @@ NOTHING = "no_tracked_lines" # the run had no tracked line, so no snapshot date
 RESTATE = "restate"          # later runs are folded again from this run on
 
 
+# The folder name Spark gives to rows without a snapshot date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass
 class StoreState:
     """The log as the driver sees it: current version of each snapshot date."""
@@ -62,22 +64,6 @@ class StoreState:
     active: list = field(default_factory=list)       # records not voided by a restate
 
 
-def _append_local_record(folder: str, seq: int, row: tuple) -> None:
-    """One JSON-lines file per record, written under a temporary name and
-    renamed, so a reader never sees half a record."""
-    os.makedirs(folder, exist_ok=True)
-    names = [f.name for f in LOG_SCHEMA.fields]
-    record = {k: (v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else v)
-              for k, v in zip(names, row)}
-    final = os.path.join(folder, f"record-{seq:09d}-{uuid.uuid4().hex[:8]}.json")
-    partial = os.path.join(folder, "." + os.path.basename(final) + ".tmp")
-    with open(partial, "w") as fh:
-        fh.write(json.dumps(record) + "\n")
-        fh.flush()
-        os.fsync(fh.fileno())
-    os.rename(partial, final)
-
-
 def apply(state: StoreState, record) -> StoreState:
     """The state after one log record, given as a row or a tuple in LOG_SCHEMA order."""
     seq, run_id, day, version, rows, status = tuple(record)[:6]
@@ -91,7 +77,7 @@ def apply(state: StoreState, record) -> StoreState:
             state.runs[run_id] = status
     state.versions = {}
     for _, run, d, v, n, st in state.active:
-        if st in (WRITTEN, LEGACY) and d is not None:
+        if st in (WRITTEN, LEGACY):
             state.versions[d] = (v, n, run)
     return state
 
@@ -113,12 +99,9 @@ class HistoryStore:
     # -- log -------------------------------------------------------------------
     def log(self) -> DataFrame:
         """Every record of the run log."""
-        if known_missing(self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
+        if not exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(self.log_path)
 
     def _load_state(self) -> StoreState:
         return replay(self.log().orderBy("seq").collect())
@@ -129,12 +112,10 @@ class HistoryStore:
         self.state.seq += 1
         row = (self.state.seq, run_id, snapshot_date, version, rows, status,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        local = local_folder(self.log_path)
-        if local is not None:
-            _append_local_record(local, self.state.seq, row)
-        else:
-            (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-             .write.mode("append").json(self.log_path))
+        record = {f.name: v.isoformat() if isinstance(v, dt.date) else v
+                  for f, v in zip(LOG_SCHEMA.fields, row, strict=True)}
+        write_text(self.spark, self.log_path, f"record-{self.state.seq:09d}-{uuid.uuid4().hex[:8]}.json",
+                   json.dumps(record) + "\n")
         self.state = apply(self.state, row)
 
     def restate_from(self, run_id: int) -> None:
@@ -143,27 +124,30 @@ class HistoryStore:
 
     # -- reads -----------------------------------------------------------------
     def snapshot_dates(self) -> list[dt.date]:
-        return sorted(self.state.versions)
+        """The dated snapshots, oldest first."""
+        return sorted(d for d in self.state.versions if d is not None)
 
-    def _folder(self, day: dt.date, version: str) -> str:
-        return f"{self.path}/snapshot_date={day.isoformat()}/version={version}"
+    def _folder(self, day: dt.date | None, version: str) -> str:
+        name = UNDATED if day is None else day.isoformat()
+        return f"{self.path}/snapshot_date={name}/version={version}"
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
     def read(self, dates: list[dt.date] | None = None) -> DataFrame:
-        """Rows of the current version of the given snapshot dates (default all)."""
-        chosen = self.snapshot_dates() if dates is None else [d for d in dates if d in self.state.versions]
+        """Rows of the current version of the given snapshot dates (default all,
+        with the legacy rows that have no date)."""
+        chosen = list(self.state.versions) if dates is None else [d for d in dates if d in self.state.versions]
         folders = [self._folder(d, self.state.versions[d][0]) for d in chosen]
         if not folders:
             return self.empty()
         frame = (self.spark.read.schema(FILE_SCHEMA).option("basePath", self.path)
                  .parquet(*folders))
-        return frame.select(*HISTORY_COLUMNS)
+        return frame.withColumn("snapshot_date", F.col("snapshot_date").cast("date")).select(*HISTORY_COLUMNS)
 
     def previous_date(self, day: dt.date) -> dt.date | None:
         """The greatest snapshot date strictly before ``day``."""
-        earlier = [d for d in self.state.versions if d < day]
+        earlier = [d for d in self.snapshot_dates() if d < day]
         return max(earlier) if earlier else None
 
     def previous_written_by_run(self, day: dt.date) -> bool:
@@ -200,10 +184,7 @@ class HistoryStore:
         staged = rows.withColumn("version", F.lit(version))
         (staged.select(*HISTORY_COLUMNS, "version").write.mode("append")
          .partitionBy("snapshot_date", "version").parquet(self.path))
-        counts = {r.snapshot_date: r.n for r in
-                  self.spark.read.schema(FILE_SCHEMA).option("basePath", self.path)
-                  .parquet(self.path).filter(F.col("version") == version)
-                  .groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for day in sorted(d for d in counts if d is not None):
+        counts = {r.snapshot_date: r["count"] for r in rows.groupBy("snapshot_date").count().collect()}
+        for day in sorted(counts, key=lambda d: d or dt.date.min):
             self.record(run_id, day, version, counts[day], status)
         return counts

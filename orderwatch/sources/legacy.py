@@ -23,7 +23,7 @@ def legacy_history_import(sheet: DataFrame) -> DataFrame:
     the newest cell's label.
     """
     entries = F.col("confirmations")
-    older = F.filter(F.slice(entries, 2, 1 << 20), lambda e: e["token"].isNotNull())
+    older = F.filter(F.slice(entries, F.lit(2), F.greatest(F.size(entries), F.lit(0))), lambda e: e["token"].isNotNull())
     trail = F.transform(older, lambda e: F.struct(label_date(e["column"]).alias("snapshot_date"),
                                                   e["token"].alias("token")))
     return sheet.select(

@@ -42,16 +42,13 @@ def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sheet_rows")
 
 
-def run_ids(runs: DataFrame, limit: int = 100_000) -> list[int]:
+def run_ids(runs: DataFrame) -> list[int]:
     """The export calendar as a sorted list of run ids.
 
     Run ids are job metadata (one per export workbook), so they may pass
-    through the driver; the bound guards against reading a wrong table.
+    through the driver.
     """
-    rows = runs.select("run_id").distinct().orderBy("run_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} export runs")
-    return [r.run_id for r in rows]
+    return [r.run_id for r in runs.select("run_id").distinct().orderBy("run_id").collect()]
 
 
 def first_run_id(spark: SparkSession, folder: str) -> int:

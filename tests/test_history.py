@@ -1,10 +1,12 @@
 """The tracker fold: against a brute-force fold, and its store guarantees."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from orderwatch.plans import history
+from orderwatch.plans.tracker import seed_legacy
 from orderwatch.sources.history_store import FAILED, HistoryStore
 from tests import synthetic
 from tests.helpers import _norm
@@ -103,3 +105,25 @@ def test_history_wide_layout(spark, exports):
     assert wide.count() == rows.count()
     newest = Counter(r[0] for r in wide.select(f"`{labels[0]}`").collect())
     assert newest == Counter(r.token for r in rows.select("token").collect())
+
+
+def test_legacy_rows_without_a_date_stay_in_the_store(spark, data_root, tmp_path):
+    legacy = history.legacy_history_import(spark, f"{data_root}/odd")
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    seed_legacy(store, legacy)
+    assert legacy.filter("snapshot_date IS NULL").count() > 0
+    assert rows_of(HistoryStore(spark, store.path).read()) == rows_of(legacy)
+
+
+def test_promises_count_trails_only_before_the_oldest_snapshot(spark):
+    day = dt.date
+    old, first, second = day(2023, 6, 1), day(2023, 7, 1), day(2023, 8, 1)
+    rows = spark.createDataFrame(
+        [("I1", first, "2023.09.01_4/10", [(old, "2023.08.24_4/10")]),
+         ("I1", second, "odd", [(first, "2023.09.01_4/10"), (old, "2023.08.24_4/10")]),
+         ("I2", second, None, [])],
+        "item_index string, snapshot_date date, token string, trail array<struct<snapshot_date:date,token:string>>")
+    got = {tuple(r) for r in history.promises(rows, first).collect()}
+    assert got == {("I1", old, "2023.08.24_4/10", day(2023, 8, 24), 4, 10),
+                   ("I1", first, "2023.09.01_4/10", day(2023, 9, 1), 4, 10),
+                   ("I1", second, "odd", None, 0, None)}

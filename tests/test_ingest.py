@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.plans import ingest
+from orderwatch.schema import EXPORT_COLUMNS
 from orderwatch.sources import sheets
 
 ORDER_HEADER = [" Sales  document ", "Sales\tDocument Item", "SD Document Category", "Material",
@@ -82,3 +83,26 @@ def test_workbook_backlog_quarantines_bad_rows(spark, folder, tmp_path):
     assert reasons == {"0003": "requested_date", "0004": "order_qty"}
     got = {(r.file_name[-15:], r.sales_document, r.not_confirmed, r.confirmed_date) for r in backlog.collect()}
     assert got == {("01.08.2023.xlsx", "0001", 6, dt.date(2023, 8, 10)), ("02.08.2023.xlsx", "0002", 5, None)}
+
+
+def test_failing_columns_lists_every_fault_of_a_line(spark):
+    good = dict.fromkeys(EXPORT_COLUMNS, "1") | {
+        "created_on": "2023.07.01", "requested_date": "2023.08.20", "confirmed_date": "#"}
+    rows = [good, good | {"created_on": "01.07.2023", "planner": None}, good | {"order_qty": "1.5"},
+            good | {"confirmed_date": "2023.02.30"}]
+    columns = ["file_name", "run_id", "row_no", *EXPORT_COLUMNS]
+    lines = spark.createDataFrame([("book", 1, i, *[r[c] for c in EXPORT_COLUMNS]) for i, r in enumerate(rows)],
+                                  ", ".join(f"{c} {'int' if c in ('run_id', 'row_no') else 'string'}" for c in columns))
+    got = {(r.row_no, r.failing_column, r.value)
+           for r in ingest.failing_columns(lines, ingest.QUANTITY_COLUMNS).collect()}
+    assert got == {(1, "created_on", "01.07.2023"), (1, "planner", None), (2, "order_qty", "1.5"),
+                   (3, "confirmed_date", "2023.02.30")}
+
+
+def test_backlog_of_workbooks_without_backlog_rows_is_empty(spark, tmp_path):
+    # A made-up workbook whose only line is fully confirmed.
+    rows = sheet("exports/Q1/book_01.08.2023.xlsx",
+                 [order_row("0001", "10", "2023.07.01", "2023.08.20", "2023.08.20", "10", "10")])
+    spark.createDataFrame(rows, "file_name string, sheet_name string, row_no int, cells array<string>").write.parquet(
+        str(tmp_path / "sheet_rows.parquet"))
+    assert ingest.sheet_backlog(spark, str(tmp_path)).collect() == []
