@@ -21,56 +21,49 @@ from orderwatch.schema import TRACKED_COLUMNS
 PREVIEW_ROWS = 5
 
 
-def first_anchors(orders: DataFrame) -> DataFrame:
-    """Per run: the latest creation day among confirmed lines."""
-    return (orders.filter(F.col("confirmed_date").isNotNull())
-            .groupBy("run_id").agg(F.max("created_on").alias("first_anchor")))
+def anchors(orders: DataFrame) -> DataFrame:
+    """Per run with lines: ``first_anchor`` and ``snapshot_date``.
 
-
-def is_part_delivered():
-    return (F.col("confirmed_date").isNotNull() & (F.col("delivered_qty") > 0)
-            & (F.col("confirmed_date") <= F.col("first_anchor")))
-
-
-def with_first_anchor(orders: DataFrame) -> DataFrame:
-    """Lines with their run's first anchor and the part-delivered flag.
-
-    The anchor table has one row per run, so the join is a small-side join
-    that AQE broadcasts; it never multiplies lines.
+    One pass over the lines reduces them to a row per run and creation day,
+    which tells whether lines created that day are confirmed and whether any
+    of them stays tracked; both anchors are taken from these few rows.
     """
-    return (orders.join(first_anchors(orders), "run_id", "left")
-            .withColumn("part_delivered", F.coalesce(is_part_delivered(), F.lit(False))))
+    delivered = F.coalesce(F.col("delivered_qty") > 0, F.lit(False))
+    days = orders.groupBy("run_id", "created_on").agg(
+        F.max("confirmed_date").isNotNull().alias("confirmed"),
+        F.max(F.when(~delivered, F.col("confirmed_date"))).isNotNull().alias("untouched"),
+        F.max(F.when(delivered, F.col("confirmed_date"))).alias("delivered_until"))
+    first = F.max(F.when(F.col("confirmed"), F.col("created_on"))).over(Window.partitionBy("run_id"))
+    tracked = F.col("untouched") | (F.col("delivered_until") > F.col("first_anchor"))
+    return (days.withColumn("first_anchor", first).groupBy("run_id")
+            .agg(F.max("first_anchor").alias("first_anchor"),
+                 F.max(F.when(tracked, F.col("created_on"))).alias("snapshot_date")))
 
 
 def snapshot_anchors(orders: DataFrame) -> DataFrame:
     """Per run with lines: first anchor, snapshot date and the snapshot's label."""
-    marked = with_first_anchor(orders)
-    tracked = F.col("confirmed_date").isNotNull() & ~F.col("part_delivered")
-    return (marked.groupBy("run_id")
-            .agg(F.max("first_anchor").alias("first_anchor"),
-                 F.max(F.when(tracked, F.col("created_on"))).alias("snapshot_date"))
-            .withColumn("label", snapshot_label("snapshot_date")))
+    return anchors(orders).withColumn("label", snapshot_label("snapshot_date"))
 
 
 def classify_lines(orders: DataFrame) -> DataFrame:
-    """Lines with both anchors and the flags confirmed, part_delivered, tracked, forgotten."""
-    marked = with_first_anchor(orders)
-    tracked = F.col("confirmed_date").isNotNull() & ~F.col("part_delivered")
-    second = (marked.filter(tracked).groupBy("run_id")
-              .agg(F.max("created_on").alias("snapshot_date")))
-    return (marked.join(second, "run_id", "left")
-            .withColumns({
-                "confirmed": F.col("confirmed_date").isNotNull(),
-                "tracked": tracked,
-                "forgotten": tracked & (F.col("delivered_qty") == 0)
-                & (F.col("confirmed_date") < F.col("snapshot_date")),
-            }))
+    """Lines with both anchors and the flags confirmed, part_delivered, tracked, forgotten.
+
+    The anchors are one row per run, so the join never multiplies lines.
+    """
+    confirmed = F.col("confirmed_date").isNotNull()
+    delivered = confirmed & (F.col("delivered_qty") > 0) & (F.col("confirmed_date") <= F.col("first_anchor"))
+    return (orders.join(anchors(orders), "run_id", "left")
+            .withColumn("confirmed", confirmed)
+            .withColumn("part_delivered", F.coalesce(delivered, F.lit(False)))
+            .withColumn("tracked", F.col("confirmed") & ~F.col("part_delivered"))
+            .withColumn("forgotten", F.col("tracked") & (F.col("delivered_qty") == 0)
+                        & (F.col("confirmed_date") < F.col("snapshot_date"))))
 
 
 def part_delivered(orders: DataFrame) -> DataFrame:
     """Lines partly delivered by their run's first anchor; twins give two rows."""
-    return (with_keys(with_first_anchor(orders)) if "item_index" not in orders.columns
-            else with_first_anchor(orders)).filter("part_delivered").select(
+    keyed = orders if "item_index" in orders.columns else with_keys(orders)
+    return classify_lines(keyed).filter("part_delivered").select(
         "run_id", "item_index", "confirmed_date", "confirmed_qty", "order_qty", "delivered_qty")
 
 

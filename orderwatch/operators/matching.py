@@ -14,14 +14,11 @@ previous snapshot's rows of the same item:
    quantity moved least are kept, ties included;
 5. each kept pair is flagged ``changed`` and ``improved``.
 
-All per-item logic runs as window functions over data that the join already
-hash-partitioned by ``item_index`` (a window keyed by ``(item_index, x)`` is
-satisfied by that partitioning), so matching adds no shuffle after the join.
-Membership in the settled set is a windowed ``max`` instead of a collected
-set, so no item's rows are ever gathered into one value. For an item too
-large for one task the same rules run as aggregates joined back
-(``match_pairs(..., hot_items=True)``), which partial aggregation and AQE's
-skew handling can split.
+Steps 1 to 3 are one join that never builds the pairs step 3 would drop:
+settled tokens are found first, then a settled line meets only the rows with
+its own token, and an open line only open rows. Item figures are partial
+aggregates joined back. No step needs a whole item in one task, so adaptive
+execution can split an item of any size.
 """
 
 from __future__ import annotations
@@ -35,56 +32,56 @@ PAIR_COLUMNS = ["item_index", "confirmed_date", "confirmed_qty", "open_qty", "to
                 "prev_token", "prev_date", "prev_qty"]
 
 
-def previous_rows(previous: DataFrame, merge: bool = True) -> DataFrame:
-    """The previous snapshot as (item, token, trail, date), merged when equal."""
-    rows = previous.selectExpr("item_index", "token AS prev_token", "trail AS prev_trail",
-                               "snapshot_date AS prev_snapshot_date")
-    return rows.dropDuplicates() if merge else rows
+def previous_rows(previous: DataFrame) -> DataFrame:
+    """The previous snapshot as distinct (item, token, trail, date)."""
+    return previous.selectExpr("item_index", "token AS prev_token", "trail AS prev_trail",
+                               "snapshot_date AS prev_snapshot_date").dropDuplicates()
 
 
-def candidate_pairs(current: DataFrame, previous: DataFrame, lines_distinct: bool = False,
-                    previous_few_copies: bool = False) -> DataFrame:
+def with_previous_values(pairs: DataFrame) -> DataFrame:
+    """Adds ``prev_date`` and ``prev_qty``, decoded from the previous token."""
+    return pairs.selectExpr("*", f"{token_date_sql('prev_token')} AS prev_date",
+                            f"{token_qty_sql('prev_token')} AS prev_qty")
+
+
+def candidate_pairs(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Every current line with every previous row of its item, or with nothing.
 
     Twin lines and equal previous rows are merged before the join (map-side,
     so a heavily repeated row costs no shuffle volume); the pair set is then
-    already distinct. ``lines_distinct`` says the current lines are merged
-    already. ``previous_few_copies`` says equal previous rows are rare (true
-    of snapshots the tracker wrote, whose lines were merged), so they are
-    merged after the join instead, inside the join's partitions, sparing a
-    shuffle. ``prev_qty``/``prev_date`` decode the previous token.
+    already distinct.
     """
-    # A sort-merge join leaves the pairs hash-partitioned by item_index, which
-    # every per-item window below reuses; a broadcast join would not, and the
-    # windows would shuffle the pairs again.
-    lines = current if lines_distinct else current.dropDuplicates()
-    prev = previous_rows(previous, merge=not previous_few_copies)
-    pairs = lines.join(prev.hint("merge"), "item_index", "left")
-    if previous_few_copies:
-        pairs = pairs.dropDuplicates()
-    return pairs.selectExpr(
-        "*", f"{token_date_sql('prev_token')} AS prev_date", f"{token_qty_sql('prev_token')} AS prev_qty",
-        "prev_token IS NULL OR prev_token <> token AS differs")
-
-
-# The pair's token, or its previous token, appears unchanged somewhere in the item.
-SETTLED_FLAGS = [
-    "max(CAST(NOT differs AS INT)) OVER (PARTITION BY item_index, token) = 1 AS token_settled",
-    "coalesce(max(CAST(NOT differs AS INT)) OVER (PARTITION BY item_index, prev_token) = 1, false)"
-    " AS prev_settled",
-]
+    return with_previous_values(
+        current.dropDuplicates().join(previous_rows(previous), "item_index", "left"))
 
 
-def unchanged_tokens(pairs: DataFrame) -> DataFrame:
+def unchanged_tokens(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Distinct (item, token) whose token appears unchanged in the previous snapshot."""
-    return pairs.filter("NOT differs").select("item_index", "token").distinct()
+    return (current.select("item_index", "token")
+            .join(previous.select("item_index", "token"), ["item_index", "token"], "left_semi").distinct())
 
 
-def prune_pairs(pairs: DataFrame) -> DataFrame:
-    """Drops differing pairs that reuse a settled token on either side
-    (the two flags stay as columns)."""
-    return (pairs.selectExpr("*", *SETTLED_FLAGS)
-            .filter("NOT (differs AND (token_settled OR prev_settled))"))
+def pruned_pairs(current: DataFrame, previous: DataFrame, lines_distinct: bool = False) -> DataFrame:
+    """The candidate pairs without the differing ones that reuse a settled token.
+
+    ``_settled`` is a row's token where the other side has it too, else null;
+    rows pair when theirs are equal or both null. An open line whose item has
+    only settled previous rows is dropped; one whose item is new stays, paired
+    with nothing. ``lines_distinct`` says that twin lines are merged already.
+    """
+    lines = current if lines_distinct else current.dropDuplicates()
+    previous = previous_rows(previous)
+    before = previous.selectExpr("item_index", "prev_token AS token").distinct().withColumn("_both", F.lit(True))
+    now = lines.selectExpr("item_index", "token AS prev_token").distinct().withColumn("_both", F.lit(True))
+    new = lines.join(previous.select("item_index"), "item_index", "left_anti")
+    lines = (lines.join(before, ["item_index", "token"], "left")
+             .selectExpr(*lines.columns, "CASE WHEN _both THEN token END AS _settled"))
+    rows = (previous.join(now, ["item_index", "prev_token"], "left")
+            .selectExpr("item_index AS _item", "prev_token", "prev_trail", "prev_snapshot_date",
+                        "CASE WHEN _both THEN prev_token END AS _prev_settled"))
+    meet = (F.col("item_index") == F.col("_item")) & F.col("_settled").eqNullSafe(F.col("_prev_settled"))
+    pairs = lines.join(rows, meet).drop("_item", "_settled", "_prev_settled")
+    return with_previous_values(pairs.unionByName(new, allowMissingColumns=True))
 
 
 def balance_gap_filter(pruned: DataFrame) -> DataFrame:
@@ -94,42 +91,13 @@ def balance_gap_filter(pruned: DataFrame) -> DataFrame:
     quantity over the remaining pairs. Ties at the smallest gap all stay, so
     two lines can give four rows.
     """
-    scored = pruned.selectExpr(
-        "*", "abs(confirmed_qty - prev_qty) AS gap",
-        "max(open_qty) OVER (PARTITION BY item_index) = sum(confirmed_qty) OVER (PARTITION BY item_index)"
-        " AS balanced",
-        "min(abs(confirmed_qty - prev_qty)) OVER (PARTITION BY item_index) AS min_gap")
-    return scored.filter("balanced OR gap = min_gap")
-
-
-def prune_pairs_by_join(pairs: DataFrame) -> DataFrame:
-    """``prune_pairs`` for items too large for one task.
-
-    The settled tokens are a distinct aggregate (combined map-side) joined
-    back on (item, token) and on (item, previous token); both joins are
-    many-to-one, so AQE can split a hot item's pairs across tasks.
-    """
-    settled = pairs.filter("NOT differs").select("item_index", "token").distinct()
-    by_token = settled.withColumn("_by_token", F.lit(True))
-    by_prev = settled.selectExpr("item_index", "token AS prev_token", "true AS _by_prev")
-    flagged = (pairs.join(by_token, ["item_index", "token"], "left")
-               .join(by_prev, ["item_index", "prev_token"], "left")
-               .selectExpr("*", "coalesce(_by_token, false) AS token_settled",
-                           "coalesce(_by_prev, false) AS prev_settled")
-               .drop("_by_token", "_by_prev"))
-    return flagged.filter("NOT (differs AND (token_settled OR prev_settled))")
-
-
-def balance_gap_filter_by_join(pruned: DataFrame) -> DataFrame:
-    """``balance_gap_filter`` for items too large for one task: the item's
-    figures are a partial aggregation joined back (many-to-one)."""
     scored = pruned.selectExpr("*", "abs(confirmed_qty - prev_qty) AS gap")
     figures = scored.groupBy("item_index").agg(
-        F.max("open_qty").alias("_max_open"), F.sum("confirmed_qty").alias("_sum_confirmed"),
-        F.min("gap").alias("min_gap"))
-    joined = scored.join(figures, "item_index").selectExpr(
-        "*", "_max_open = _sum_confirmed AS balanced").drop("_max_open", "_sum_confirmed")
-    return joined.filter("balanced OR gap = min_gap")
+        (F.max("open_qty") == F.sum("confirmed_qty")).alias("balanced"), F.min("gap").alias("_min_gap"))
+    # Spark splits a skewed join only where both sides come straight from a
+    # shuffle, not from a grouping; the rebalance makes it shuffle the figures.
+    figures = figures.hint("rebalance")
+    return scored.join(figures, "item_index").filter("balanced OR gap = _min_gap").drop("_min_gap")
 
 
 # changed: a previous token exists and differs; improved: the promised day
@@ -140,22 +108,14 @@ CHANGE_FLAGS = [
 ]
 
 
-def flag_changes(kept: DataFrame) -> DataFrame:
-    return kept.selectExpr("*", *CHANGE_FLAGS)
-
-
-def match_pairs(pairs: DataFrame, hot_items: bool = False) -> DataFrame:
-    """Pruning and the balance filter, as windows over the join's partitions,
-    or (``hot_items``) as aggregates joined back, for items too large for one task."""
-    if hot_items:
-        return balance_gap_filter_by_join(prune_pairs_by_join(pairs))
-    return balance_gap_filter(prune_pairs(pairs))
+def match_lines(current: DataFrame, previous: DataFrame, lines_distinct: bool = False) -> DataFrame:
+    """The kept pairs of current lines and previous rows."""
+    return balance_gap_filter(pruned_pairs(current, previous, lines_distinct))
 
 
-def confirmation_changes(current: DataFrame, previous: DataFrame, hot_items: bool = False) -> DataFrame:
+def confirmation_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
     """The kept pairs of current lines against the previous snapshot, flagged."""
-    pairs = candidate_pairs(current, previous)
-    return flag_changes(match_pairs(pairs, hot_items))
+    return match_lines(current, previous).selectExpr("*", *CHANGE_FLAGS)
 
 
 def lost_lines(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from orderwatch.plans import orders as jobs
 from orderwatch.plans import layers, sql
 from orderwatch.plans.storage import job_dir
 from orderwatch.plans.tracker import (TrackerInputs, advance_rows, advance_run, backfill,
-                                      seed_legacy, small_accounts)
+                                      seed_legacy)
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS
 from orderwatch.sources import legacy as lg
 from orderwatch.sources import tables as tb
@@ -122,17 +122,17 @@ def candidate_pairs(spark: SparkSession, folder: str, run_id: int | None = None)
 
 def unchanged_tokens(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     _, current, previous = _pairs(spark, folder, run_id)
-    return mt.unchanged_tokens(mt.candidate_pairs(current, previous))
+    return mt.unchanged_tokens(current, previous)
 
 
 def pruned_pairs(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     _, current, previous = _pairs(spark, folder, run_id)
-    return mt.prune_pairs(mt.candidate_pairs(current, previous)).select(*mt.PAIR_COLUMNS)
+    return mt.pruned_pairs(current, previous).select(*mt.PAIR_COLUMNS)
 
 
 def balance_gap_filter(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     _, current, previous = _pairs(spark, folder, run_id)
-    kept = mt.balance_gap_filter(mt.prune_pairs(mt.candidate_pairs(current, previous)))
+    kept = mt.match_lines(current, previous)
     return kept.select(*mt.PAIR_COLUMNS, "gap", "balanced")
 
 
@@ -154,7 +154,7 @@ def lost_lines(spark: SparkSession, folder: str, run_id: int | None = None) -> D
 def tagged_changes(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     run, current, previous = _pairs(spark, folder, run_id)
     as_of = run_day_of(run)
-    accounts = small_accounts(spark, tb.key_accounts(spark, folder))
+    accounts = fo.active_accounts(tb.key_accounts(spark, folder))
     flagged = fo.overdue_flags(mt.confirmation_changes(current, previous), as_of)
     return fo.focus_tags(flagged, accounts, as_of)
 
@@ -422,7 +422,7 @@ def history_row_inflation(spark: SparkSession, folder: str) -> DataFrame:
     writer = spark.createDataFrame(writers, "snapshot_date date, run_id long")
     per_item = (store.read([d for d, _ in writers]).groupBy("snapshot_date", "item_index")
                 .agg(F.count(F.lit(1)).alias("n")))
-    lines = (inputs.all_tracked().drop("snapshot_date").join(F.broadcast(writer), "run_id")
+    lines = (inputs.all_tracked().drop("snapshot_date").join(writer, "run_id")
              .groupBy("snapshot_date", "item_index").agg(F.sum("copies").alias("tracked")))
     joined = per_item.join(lines, ["snapshot_date", "item_index"], "left")
     return joined.groupBy("snapshot_date").agg(

@@ -56,12 +56,12 @@ def stock_sheet_ingest(spark: SparkSession, folder: str, target: str | None = No
 QUANTITY_COLUMNS = ("order_qty", "confirmed_qty", "delivered_qty")
 
 
-def workbook_backlog(ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(backlog rows per workbook, quarantined rows) from ingested order lines.
+def typed_orders(ingested: DataFrame, *workbook: str) -> tuple[DataFrame, DataFrame]:
+    """(typed sales-order lines, quarantined rows) from ingested order lines.
 
     Rows with a gap are dropped; rows with an invalid date or a quantity that
-    is not digits only are quarantined with the failing column. The backlog
-    test uses the day written in the file name.
+    is not digits only are quarantined with the failing column. ``workbook``
+    names the columns that tell where a line came from.
     """
     complete = ingested.filter(no_nulls(EXPORT_COLUMNS))
     created, requested = parse_export_date("created_on"), parse_export_date("requested_date")
@@ -74,11 +74,17 @@ def workbook_backlog(ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = complete.withColumn("quarantine_reason", reason)
     quarantined = checked.filter(F.col("quarantine_reason").isNotNull())
     typed = checked.filter(F.col("quarantine_reason").isNull()).select(
-        "file_name", *[c for c in EXPORT_COLUMNS if c not in ("created_on", "requested_date", "confirmed_date")
+        *workbook, *[c for c in EXPORT_COLUMNS if c not in ("created_on", "requested_date", "confirmed_date")
                        and c not in QUANTITY_COLUMNS],
         created.alias("created_on"), requested.alias("requested_date"), confirmed.alias("confirmed_date"),
         *[digits_number(q).alias(q) for q in QUANTITY_COLUMNS])
-    orders = with_keys(typed.filter(F.col("doc_category") == SALES_ORDER))
+    return with_keys(typed.filter(F.col("doc_category") == SALES_ORDER)), quarantined
+
+
+def workbook_backlog(ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(backlog rows per workbook, quarantined rows) from ingested order lines.
+    The backlog test uses the day written in the file name."""
+    orders, quarantined = typed_orders(ingested, "file_name")
     # Group per workbook: the file plays the role of the export run.
     rows = bl.backlog_rows(orders.withColumn("run_id", F.col("file_name")),
                            as_of=file_day("run_id"))

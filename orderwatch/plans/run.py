@@ -12,8 +12,9 @@ from orderwatch.functions.dates import run_day_of
 from orderwatch.operators import backlog as bl
 from orderwatch.operators import exceptions as ex
 from orderwatch.operators import prepare as pr
+from orderwatch.operators.focus import active_accounts
 from orderwatch.plans.storage import job_dir
-from orderwatch.plans.tracker import advance_rows, seed_legacy, small_accounts, tracked_from_prepared
+from orderwatch.plans.tracker import advance_rows, seed_legacy, tracked_from_prepared
 from orderwatch.sources import legacy as lg
 from orderwatch.sources import tables as tb
 from orderwatch.sources.history_store import NOTHING, HistoryStore
@@ -50,7 +51,7 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
         if day is not None:
             tracked = tracked_from_prepared(prepared)
             rows = advance_rows(tracked, store.previous(day), run_day_of(run_id),
-                                small_accounts(spark, accounts), day, weekday)
+                                active_accounts(accounts), day, weekday)
             history_rows = store.write(rows, day, run_id)
         else:
             store.record(run_id, None, None, 0, NOTHING)

@@ -26,7 +26,7 @@ from orderwatch.functions.dates import run_day_of
 from orderwatch.operators.exceptions import classify_lines
 from orderwatch.functions.dates import date_literal, delivery_day_sql
 from orderwatch.operators.focus import active_accounts, focus_sql, with_account_group
-from orderwatch.operators.matching import CHANGE_FLAGS, candidate_pairs, match_pairs
+from orderwatch.operators.matching import CHANGE_FLAGS, match_lines
 from orderwatch.operators.prepare import failing_runs, stock_projection
 from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS, TRAIL_TYPE
@@ -54,14 +54,8 @@ META_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("passes", T.BooleanType()),
     T.StructField("tracked_lines", T.LongType()),
-    T.StructField("largest_item", T.LongType()),
 ])
 
-ACCOUNT_LIMIT = 100_000
-# An item with more merged lines than this in one export is matched with
-# aggregates joined back instead of windows, so it is not held by one task.
-HOT_ITEM_LINES = 100_000
-
 
 @dataclass(frozen=True)
 class RunPlan:
@@ -69,23 +63,19 @@ class RunPlan:
     snapshot_date: dt.date | None
     passes: bool
     tracked_lines: int
-    largest_item: int = 0     # most merged lines of one item in the run
 
 
 def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
                  accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu",
-                 lines_distinct: bool = False, previous_few_copies: bool = False,
-                 hot_items: bool = False) -> DataFrame:
+                 lines_distinct: bool = False) -> DataFrame:
     """The new snapshot's rows: current lines matched to ``previous``, flagged
     and tagged; the trail is the previous row's token followed by its trail.
 
     Flags, tags and the trail are SQL expressions evaluated in two
-    projections after the matching windows, which keeps the plan short for a
+    projections after matching, which keeps the plan short for a
     step that runs once per export.
     """
-    pairs = candidate_pairs(current.select(*TRACKED_COLUMNS), previous, lines_distinct,
-                            previous_few_copies)
-    kept = match_pairs(pairs, hot_items)
+    kept = match_lines(current.select(*TRACKED_COLUMNS), previous, lines_distinct)
     today = delivery_day_sql(date_literal(as_of), weekday)
     flagged = with_account_group(kept, accounts).selectExpr(
         "*", *CHANGE_FLAGS,
@@ -101,18 +91,6 @@ def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
                               f"{date_literal(snapshot_date)} AS snapshot_date").select(*HISTORY_COLUMNS)
 
 
-def small_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:
-    """Active key accounts as a local table after a size check.
-
-    Key accounts are a short watch list; a local table is broadcast to each
-    task instead of re-reading the source at every step of a fold.
-    """
-    rows = active_accounts(accounts).limit(ACCOUNT_LIMIT + 1).collect()
-    if len(rows) > ACCOUNT_LIMIT:
-        return active_accounts(accounts)
-    return F.broadcast(spark.createDataFrame(rows, "customer_name string, account_group string"))
-
-
 def tracked_from_prepared(prepared: DataFrame) -> DataFrame:
     """Tracked lines of prepared lines, with run_id and snapshot date."""
     lines_ = classify_lines(prepared).filter("tracked")
@@ -152,13 +130,13 @@ class TrackerInputs:
         self.path = path.rstrip("/")
         self.tracked_path = f"{self.path}/tracked"
         self.meta_path = f"{self.path}/meta"
-        self.accounts = small_accounts(spark, accounts)
+        self.accounts = active_accounts(accounts)
         meta = self._read_meta()
         if not meta:
             self._stage(prepared, stock, runs)
             meta = self._read_meta()
-        self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0,
-                              r.largest_item or 0) for r in meta]
+        self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0)
+                      for r in meta]
 
     def _read_meta(self):
         if not exists(self.spark, self.meta_path):
@@ -170,17 +148,13 @@ class TrackerInputs:
         staged = balanced_by_run(merge_twins(tracked_from_prepared(prepared)))
         staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
         written = self.spark.read.parquet(self.tracked_path)
-        per_item = written.groupBy("run_id", "item_index").agg(
-            F.max("snapshot_date").alias("snapshot_date"), F.sum("copies").alias("n"))
-        per_run = per_item.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"),
-                                                 F.sum("n").alias("tracked_lines"),
-                                                 F.max("n").alias("largest_item"))
+        per_run = written.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"),
+                                                F.sum("copies").alias("tracked_lines"))
         bad = failing_runs(stock_projection(stock)).withColumn("_bad", F.lit(True))
         calendar = self.spark.createDataFrame([(r,) for r in ids], "run_id long")
         meta = (calendar.join(per_run, "run_id", "left").join(bad, "run_id", "left")
                 .select("run_id", "snapshot_date", F.col("_bad").isNull().alias("passes"),
-                        F.coalesce("tracked_lines", F.lit(0)).alias("tracked_lines"),
-                        F.coalesce("largest_item", F.lit(0)).alias("largest_item")))
+                        F.coalesce("tracked_lines", F.lit(0)).alias("tracked_lines")))
         meta.coalesce(1).write.mode("overwrite").json(self.meta_path)
 
     def current(self, run_id: int) -> DataFrame:
@@ -204,7 +178,7 @@ def seed_legacy(store: HistoryStore, legacy_rows: DataFrame) -> None:
 
 
 def advance_run(store: HistoryStore, inputs: TrackerInputs, run_id: int,
-                weekday: str = "Thu", hot_item_lines: int = HOT_ITEM_LINES) -> int:
+                weekday: str = "Thu") -> int:
     """Advances the store by one export and records it; returns rows written.
 
     Reads only the partition that precedes the run's snapshot date and
@@ -220,14 +194,12 @@ def advance_run(store: HistoryStore, inputs: TrackerInputs, run_id: int,
         return 0
     day = plan.snapshot_date
     rows = advance_rows(inputs.current(run_id), store.previous(day), run_day_of(run_id),
-                        inputs.accounts, day, weekday, lines_distinct=True,
-                        previous_few_copies=store.previous_written_by_run(day),
-                        hot_items=plan.largest_item > hot_item_lines)
+                        inputs.accounts, day, weekday, lines_distinct=True)
     return store.write(rows, day, run_id)
 
 
 def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = None,
-             weekday: str = "Thu", hot_item_lines: int = HOT_ITEM_LINES) -> HistoryStore:
+             weekday: str = "Thu") -> HistoryStore:
     """Folds every export not yet recorded, in run order, over the store.
 
     Runs already in the log are skipped, so calling it again after a stop
@@ -239,5 +211,5 @@ def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = Non
             break
         if plan.run_id in store.state.runs:
             continue
-        advance_run(store, inputs, plan.run_id, weekday, hot_item_lines)
+        advance_run(store, inputs, plan.run_id, weekday)
     return store

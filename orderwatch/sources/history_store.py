@@ -150,12 +150,6 @@ class HistoryStore:
         earlier = [d for d in self.snapshot_dates() if d < day]
         return max(earlier) if earlier else None
 
-    def previous_written_by_run(self, day: dt.date) -> bool:
-        """True when the snapshot preceding ``day`` was written by an export
-        run (not imported), so its equal rows are rare."""
-        prev = self.previous_date(day)
-        return prev is not None and self.state.versions[prev][2] is not None
-
     def previous(self, day: dt.date) -> DataFrame:
         """The snapshot that precedes ``day``; never the partition of ``day`` itself."""
         prev = self.previous_date(day)

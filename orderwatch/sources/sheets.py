@@ -120,7 +120,7 @@ def order_sheet_lines(rows: DataFrame) -> DataFrame:
     sheets = rows.filter(F.col("sheet_name").startswith(ORDER_SHEET_PREFIX))
     body = data_rows(sheets).filter(has_value())
     by_column = {col: name for name, col in ORDER_HEADERS.items()}
-    return body.select("file_name", "row_no",
+    return body.select("file_name", "sheet_name", "row_no",
                        *[pick(by_column[c]).alias(c) for c in INGESTED_ORDER_COLUMNS])
 
 
@@ -129,7 +129,7 @@ def stock_sheet_lines(rows: DataFrame) -> DataFrame:
     sheets = rows.filter(F.col("sheet_name").startswith(STOCK_SHEET_PREFIX))
     body = data_rows(sheets).filter(has_value())
     return body.select(
-        "file_name", "row_no", pick("Material").alias("material"),
+        "file_name", "sheet_name", "row_no", pick("Material").alias("material"),
         pick("Material_Description").alias("material_text"),
         whole_number(pick("Total_Stock")).alias("total_stock"),
         pick("Valuation_Class").alias("valuation_class"))

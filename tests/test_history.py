@@ -81,18 +81,6 @@ def test_unrecorded_writes_are_invisible(spark, exports, tmp_path):
     assert HistoryStore(spark, store.path).read().count() == 0
 
 
-def test_fold_with_aggregate_matching_equals_brute_force(spark, exports, tmp_path):
-    """Every step matched as aggregates joined back (the form for hot items)."""
-    from orderwatch.plans.tracker import backfill, seed_legacy
-    folder, tables = exports
-    inputs = history.tracker_inputs(spark, folder)
-    store = HistoryStore(spark, str(tmp_path / "store"))
-    seed_legacy(store, history.legacy_history_import(spark, folder))
-    backfill(store, inputs, hot_item_lines=0)
-    want = Counter({tuple(_norm(v) for v in k): n for k, n in synthetic.brute_backfill(tables).items()})
-    assert rows_of(store.read()) == want
-
-
 def test_history_wide_layout(spark, exports):
     folder, _ = exports
     store = history.backfill_store(spark, folder)

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.operators import slip
+from orderwatch.operators.matching import match_lines, pruned_pairs
 from orderwatch.plans import history, orders
-from orderwatch.plans.tracker import advance_rows
 from tests import synthetic
-from tests.builders import D, previous, token, tracked
+from tests.builders import D, previous, token
 
 
 @pytest.fixture(scope="module")
@@ -65,18 +65,36 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "loaded_at" not in scan.split("ReadSchema")[1]
 
 
-def test_matching_windows_reuse_the_join_partitioning(spark):
-    current = tracked(spark, "I1", [(D(2023, 8, 31), 4, 10), (D(2023, 9, 7), 6, 10)])
-    prev = previous(spark, "I1", [token(D(2023, 8, 31), 4, 10)])
-    accounts = spark.createDataFrame([("X", "UBC")], "customer_name string, account_group string")
-    rows = advance_rows(current, prev, D(2023, 8, 18), F.broadcast(accounts), D(2023, 8, 18))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_an_item_with_most_lines_is_split_over_tasks(spark):
+    """One item holds 20,000 of 20,100 lines; its pairs must not sit in one task."""
+    lines = spark.range(20_100).selectExpr(
+        "CASE WHEN id < 20000 THEN 'hot' ELSE concat('I', id) END AS item_index", "'M' AS so_mat_index",
+        "repeat('x', 50) AS product_line", "concat('C', id) AS customer_name", "DATE'2023-08-10' AS requested_date",
+        "DATE'2023-08-31' AS confirmed_date", "id AS confirmed_qty", "5L AS total_stock", "id AS open_qty",
+        "concat('2023.08.31_', id, '/', id) AS token")
+    prev = previous(spark, "hot", [token(D(2023, 8, 24), 1, 1)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        text = rows._jdf.queryExecution().executedPlan().toString()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert pruned_pairs(lines, prev).count() == 20_100
+        kept = match_lines(lines.repartition(8), prev)
+        assert [r.confirmed_qty for r in kept.collect() if r.item_index == "hot"] == [1]
+        text = _plan(kept)
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    # two for the de-duplications, two for the join on the item; none for the windows
-    assert len(exchanges) == 4, text
-    assert all("item_index" in line for line in exchanges if "prev_token" not in line or "item_index" in line)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    # The pairing and the comparison with the item's figures.
+    assert text.split("Initial Plan")[0].count("skew=true") >= 2, text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_model_beats_a_constant_on_later_snapshots(spark, exports):
+    """A constant score has an area under the curve of one half."""
+    rows = history.backfill_store(spark, exports).read()
+    days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    assert slip.held_out_auc(rows, days[len(days) * 2 // 3]) > 0.5
