@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwatch.llm.components import components
-from orderwatch.llm.storage import settled
+from orderwatch.llm.storage import numbered, settled
 from orderwatch.llm.wordhash import mix, passage_hashes, word_hashes
 from orderwatch.sources.tables import read_table
 
@@ -291,6 +291,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group, with its columns."""
-    first = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group, with its columns. Rows
+    count one by one, also those that share a doc_id or have none."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

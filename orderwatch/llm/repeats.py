@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm.storage import settled
+from orderwatch.llm.storage import numbered, settled
 from orderwatch.llm.wordhash import mix, passage_hashes, word_hashes
 from orderwatch.sources.tables import read_table
 
@@ -231,8 +231,11 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` brought
-    up to date."""
-    cut = cut_repeats(docs, bytes.decode, "_text").where("n_removed > 0").select("doc_id", "_text")
+    up to date. Rows count one by one, also those that share a doc_id or have
+    none."""
+    rows = numbered(docs)
+    cut = cut_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), bytes.decode, "_text")
+    cut = cut.where("n_removed > 0").select(F.col("doc_id").alias("_row"), "_text")
     text = F.coalesce("_text", "text")
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn(
+    return rows.join(cut, "_row", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

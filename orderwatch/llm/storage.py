@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwatch.session import work_dir
 
@@ -21,3 +22,14 @@ def settled(df: DataFrame) -> DataFrame:
     path = f"{work_dir(spark)}/llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written once with ``_row``, a number of its own for every row.
+
+    Numbers rise with doc_id, so the smallest number of a group is its smallest
+    doc_id. Rows without a doc_id come last; those that share one follow a hash
+    of their text.
+    """
+    order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return settled(order.withColumn("_row", F.monotonically_increasing_id()))

@@ -90,6 +90,20 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.cut_repeats(df.where("false"), bytes.decode, "rest").count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_kept_once(spark):
+    first, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    texts = [(None, first), (None, other), (7, first), (7, first), (7, third), (8, f"{third} {' '.join(f'd{i}' for i in range(60))}"), (None, None)]
+    df = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], "doc_id long, text string, n_chars long")
+
+    def rows(found):
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    assert rows(jaccard.without_near_duplicates(df)) == sorted(
+        [(None, other), (7, first), (7, third), texts[5], (None, None)], key=str)
+    cut = [(None, ""), (None, other), (7, first), (7, ""), (7, third), (8, texts[5][1][len(third) + 1:]), (None, None)]
+    assert rows(repeats.without_repeats(df)) == sorted(cut, key=str)
+
+
 def test_personal_data_spans_and_masks(spark):
     # All addresses and numbers are made up for the test.
     rows = [(1, "é😀 a@b.c_d@e.f, 1.2.3.4.5 999.1.1.1 +1 (2) 3456789(", 50), (2, None, None), (3, "", 0),
