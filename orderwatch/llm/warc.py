@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SCRIPTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+SCRIPTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAKS = re.compile(r"<(?:/?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b)[^>]*>", re.I)
 TAGS = re.compile(r"</?[A-Za-z!][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
@@ -37,8 +37,13 @@ def digest(data: bytes) -> str:
 
 
 def plain_text(page: str) -> str:
-    """The readable text of an HTML page: one line per block, entities resolved."""
-    text = TAGS.sub("", BREAKS.sub("\n", SCRIPTS.sub(" ", page)))
+    """The readable text of an HTML page: one line per block, entities resolved.
+
+    The title is left out. Nothing else in a head is readable, and where a head
+    has no end tag, or text of the body in it, that text stays.
+    """
+    text = TITLE.sub(" ", SCRIPTS.sub(" ", page), count=1)
+    text = TAGS.sub("", BREAKS.sub("\n", text))
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -64,7 +69,7 @@ def derive(record_id: str, uri: str | None, date: str | None, headers: dict[str,
     """The metadata and the conversion record of one response."""
     status, fields, body = split_message(block)
     page = decoded(body, fields.get("content-type", ""))
-    title, language = TITLE.search(page), LANGUAGE.search(page)
+    title, language = TITLE.search(SCRIPTS.sub(" ", page)), LANGUAGE.search(page)
     text = plain_text(page)
     facts = {
         "http-status": (status.split(" ") + [""])[1], "source-content-type": fields.get("content-type"),

@@ -84,6 +84,12 @@ def test_derived_records_keep_source_and_digests(spark):
     assert warc.record_bytes(text.headers, bytes(text.block)).endswith(b"\r\n\r\nEins\nzwei drei\r\n\r\n")
 
 
+def test_text_after_a_head_without_end_tag_is_kept():
+    for page in ("<head><title>T</title><meta charset=utf-8><body><p>Text", "<head><title>T</title><p>Text", "<title>T</title>Text",
+                 "<html><head><style>p {}</style><title>T</title></head><body>Text</body></html>"):
+        assert warc.plain_text(page) == "Text"
+
+
 def test_boundaries_have_the_least_padding():
     def padding(bounds, lengths):
         return sum(min(b for b in bounds if b >= x) - x for x in lengths)
