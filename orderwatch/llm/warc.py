@@ -1,7 +1,8 @@
 """Derived web-archive records: metadata and plain text from HTTP responses.
 
-Each response record gives a metadata record, with what was learned about the
-page, and a conversion record, with its plain text. Both name the response in
+Each response record gives a metadata record, with the response's own header
+fields and what was learned about the page, and a conversion record, with its
+plain text. Both name the response in
 WARC-Refers-To and repeat its target, date and payload digest; their own blocks
 carry digests of their own.
 """
@@ -13,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +27,9 @@ BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
+FOLDS = re.compile(r"\r\n[ \t]+")  # a header field that goes on in the next line
+CHUNK = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+PIECE = 1 << 16  # bytes decompressed at a time
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 SCHEMA = ("record_id string, type string, refers_to string, target_uri string, date string, "
@@ -47,13 +52,73 @@ def plain_text(page: str) -> str:
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 
-def split_message(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, header fields (lower-case names) and body of an HTTP message.
-    A block without a blank line is all header."""
+def split_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, header fields (lower-case names, repeated ones too) and body
+    of an HTTP message. A block without a blank line is all header."""
     head, _, body = block.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
+    status, *lines = FOLDS.sub(" ", head.decode("latin-1")).split("\r\n")
     fields = (line.partition(":") for line in lines if ":" in line)
-    return status, {name.strip().lower(): value.strip() for name, _, value in fields}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in fields], body
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without the marks of chunked transfer. One cut short gives what is
+    there; one that was stored without chunks stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size.group(1), 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 * (body[at:at + 2] == b"\r\n")
+    return b"".join([*parts, body[at:]])
+
+
+def _inflated(body: bytes, bits: int) -> bytes:
+    parts = []
+    while body:  # a gzip body may have several members
+        member = zlib.decompressobj(bits)
+        try:
+            for start in range(0, len(body), PIECE):
+                parts.append(member.decompress(body[start:start + PIECE]))
+                if member.eof:
+                    break
+        except zlib.error:
+            break
+        if not member.eof:
+            break
+        body = member.unused_data + body[start + PIECE:]
+    return b"".join(parts)
+
+
+def _streamed(body: bytes, codec: str) -> bytes:
+    parts = []
+    try:
+        with pa.input_stream(pa.BufferReader(body), compression=codec) as stream:
+            while part := stream.read(PIECE):
+                parts.append(part)
+    except OSError:  # cut short or damaged: what came before it counts
+        pass
+    return b"".join(parts)
+
+
+def uncoded(body: bytes, fields: list[tuple[str, str]]) -> bytes:
+    """A body without the transfer and content codings that its header names, the
+    last applied first. A coding that is unknown or was undone before storing
+    changes nothing."""
+    codings = [coding.strip().lower() for wanted in ("content-encoding", "transfer-encoding")
+               for name, value in fields if name == wanted for coding in value.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = _inflated(body, 31) or body
+        elif coding == "deflate":  # with or without the zlib header
+            body = _inflated(body, 15) or _inflated(body, -15) or body
+        elif coding in ("br", "zstd"):
+            body = _streamed(body, {"br": "brotli"}.get(coding, coding)) or body
+    return body
 
 
 def decoded(body: bytes, content_type: str) -> str:
@@ -68,15 +133,14 @@ def decoded(body: bytes, content_type: str) -> str:
 def derive(record_id: str, uri: str | None, date: str | None, headers: dict[str, str], block: bytes) -> Iterator[tuple]:
     """The metadata and the conversion record of one response."""
     status, fields, body = split_message(block)
-    page = decoded(body, fields.get("content-type", ""))
+    page = decoded(uncoded(body, fields), dict(reversed(fields)).get("content-type", ""))
     title, language = TITLE.search(SCRIPTS.sub(" ", page)), LANGUAGE.search(page)
     text = plain_text(page)
-    facts = {
-        "http-status": (status.split(" ") + [""])[1], "source-content-type": fields.get("content-type"),
-        "source-last-modified": fields.get("last-modified"), "source-server": fields.get("server"),
-        "source-length": str(len(body)), "text-length": str(len(text)),
-        "title": plain_text(title.group(1)) if title else None, "language": language.group(1) if language else None}
-    about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in facts.items() if v)
+    facts = [
+        ("http-status", (status.split(" ") + [""])[1]), ("source-length", str(len(body))), ("text-length", str(len(text))),
+        ("title", plain_text(title.group(1)) if title else ""), ("language", language.group(1) if language else "")]
+    kept = [*((f"source-{k}", v) for k, v in fields), *((f"record-{k.lower()}", v or "") for k, v in headers.items())]
+    about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in [*(fact for fact in facts if fact[1]), *kept])
     source = headers.get("WARC-Payload-Digest") or digest(body)
     for kind, mime, content in (("metadata", "application/warc-fields", about), ("conversion", "text/plain", text)):
         data = content.encode("utf-8", "replace")

@@ -1,10 +1,13 @@
 """Tokens, licences, web archives, packing and sharding on small made-up rows."""
 
+import gzip
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -90,6 +93,25 @@ def test_text_after_a_head_without_end_tag_is_kept():
         assert warc.plain_text(page) == "Text"
 
 
+def test_all_header_fields_are_kept_and_codings_undone():
+    page = "<title>T</title><p>Größe</p>".encode() * 50
+
+    def chunked(body):
+        return b"".join(b"%x;a=b\r\n%s\r\n" % (len(p), p) for p in (body[:7], body[7:])) + b"0\r\n\r\n"
+
+    raw = zlib.compressobj(wbits=-15)
+    brotli = pa.Codec("brotli").compress(page, asbytes=True)
+    bodies = {"gzip": gzip.compress(page[:900]) + gzip.compress(page[900:]), "deflate": raw.compress(page) + raw.flush(),
+              "br": brotli, "identity": page}
+    for coding, body in bodies.items():
+        for transfer, sent in (("chunked", chunked(body)), ("identity", body), ("chunked", body)):
+            head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\nTransfer-Encoding: {transfer}\r\nSet-Cookie: a\r\nSet-Cookie: b\r\nX-Long: c\r\n d\r\n\r\n"
+            about, text = warc.derive("<urn:uuid:1>", None, None, {"WARC-IP-Address": "192.0.2.1"}, head.encode() + sent)
+            assert text[-1].decode() == warc.plain_text(page.decode())
+            for line in ("source-set-cookie: a", "source-set-cookie: b", "source-x-long: c d", "record-warc-ip-address: 192.0.2.1"):
+                assert f"{line}\r\n".encode() in about[-1]
+
+
 def test_boundaries_have_the_least_padding():
     def padding(bounds, lengths):
         return sum(min(b for b in bounds if b >= x) - x for x in lengths)
