@@ -1,13 +1,17 @@
 """Licence statements in texts, found by comparing word pairs with templates.
 
-Texts and templates are normalised to lower-case words. Where a text uses word
-pairs of the templates close together, the passage is compared with every
-template of a possible size by the Dice coefficient of their sets of pairs.
+Texts and templates are normalised to lower-case words. Where a text has enough
+word pairs of a template close together, every window of a possible size is
+compared with it by the Dice coefficient of their sets of pairs. Of windows that
+overlap, the one that explains most of the text stays.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +23,6 @@ from orderwatch.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
 LEAST_SCORE = 0.8
-GAP = 4  # words that may separate two template pairs of one passage
 
 #: Licence identifiers with the notices and short texts that declare them.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -68,8 +71,13 @@ class Scanner:
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST_SCORE):
         self.least = least
-        self.templates = [(name, pairs(WORD.findall(text.lower()))) for name, text in templates]
-        self.known = frozenset().union(*(p for _, p in self.templates))
+        words = [WORD.findall(text.lower()) for _, text in templates]
+        self.templates = [(name, pairs(w)) for (name, _), w in zip(templates, words, strict=True)]
+        self.longest = [int((len(w) - 1) * (2 - least) / least) for w in words]  # windows, in pairs
+        self.users = defaultdict(list)  # the templates that have a pair
+        for number, (_, template) in enumerate(self.templates):
+            for pair in template:
+                self.users[pair].append(number)
         self.markers = sorted(frozenset().union(*(self._markers(p) for _, p in self.templates)))
 
     def _markers(self, template: frozenset[tuple[str, str]]) -> set[str]:
@@ -87,38 +95,53 @@ class Scanner:
         return taken
 
     def scan(self, text: str) -> Iterator[Found]:
-        """The best template of each passage, in text order; character offsets."""
+        """The best windows that don't overlap, in text order; character offsets."""
         lower = text.lower()
         if not any(marker in lower for marker in self.markers):
             return
         places = list(WORD.finditer(text))
         words = [m.group().lower() for m in places]
-        hits = [i for i, pair in enumerate(zip(words, words[1:], strict=False)) if pair in self.known]
-        first = 0
-        for last in range(len(hits)):
-            if last + 1 < len(hits) and hits[last + 1] - hits[last] <= GAP:
+        own = defaultdict(list)  # where the pairs of each template stand
+        for i, pair in enumerate(zip(words, words[1:], strict=False)):
+            for number in self.users.get(pair, ()):
+                own[number].append(i)
+        heap = [window for number, hits in own.items() for first in range(len(hits))
+                if (window := self._window(words, number, hits, first, len(words)))]
+        heapq.heapify(heap)
+        taken: list[tuple[int, int, str, float]] = []
+        while heap:
+            _, number, start, end, first, score = heapq.heappop(heap)
+            after = bisect_left(taken, (start + 1,))
+            if after and taken[after - 1][1] >= start:
                 continue
-            best = self._best(words, hits[first:last + 1])
-            first = last + 1
-            if best:
-                score, name, start, end = best
-                yield Found(name, score, places[start].start(), places[end].end())
-
-    def _best(self, words: list[str], hits: list[int]) -> tuple[float, str, int, int] | None:
-        best = None
-        for name, template in self.templates:
-            low, high = (len(template) * x for x in (self.least / (2 - self.least), (2 - self.least) / self.least))
-            if len(hits) < low:
+            if after < len(taken) and taken[after][0] <= end:  # a shorter window may still fit
+                if window := self._window(words, number, own[number], first, taken[after][0]):
+                    heapq.heappush(heap, window)
                 continue
-            own = [i for i in hits if (words[i], words[i + 1]) in template]
-            if len(own) < low:
-                continue
-            passage = pairs(words[own[0]:own[-1] + 2])
-            if not low <= len(passage) <= high:
-                continue
-            score = 2 * len(passage & template) / (len(passage) + len(template))
-            if score >= self.least and (best is None or score > best[0]):
-                best = (score, name, own[0], own[-1] + 1)
+            insort(taken, (start, end, self.templates[number][0], score))
+        for start, end, name, score in taken:
+            yield Found(name, score, places[start].start(), places[end].end())
+
+    def _window(self, words: list[str], number: int, hits: list[int], first: int, stop: int) -> tuple | None:
+        """The best window of a template from its pair ``hits[first]`` on, with
+        its last word before ``stop``. Windows sort by how many pairs they share
+        with the template, times their score, the best first."""
+        template = self.templates[number][1]
+        start, least = hits[first], self.least / (2 - self.least) * len(template)
+        limit = min(start + self.longest[number], stop - 1)
+        if bisect_left(hits, limit, first) - first < least:
+            return None
+        best, seen, shared, at = None, set(), 0, start
+        for i in range(first, len(hits)):
+            if hits[i] >= limit:
+                break
+            new = {(words[j], words[j + 1]) for j in range(at, hits[i] + 1)} - seen
+            at = hits[i] + 1
+            seen |= new
+            shared += len(new & template)
+            score = 2 * shared / (len(seen) + len(template))
+            if score >= self.least and (best is None or -shared * score <= best[0]):
+                best = (-shared * score, number, start, at, first, score)
         return best
 
 

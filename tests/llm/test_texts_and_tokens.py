@@ -87,6 +87,15 @@ def test_derived_records_keep_source_and_digests(spark):
     assert warc.record_bytes(text.headers, bytes(text.block)).endswith(b"\r\n\r\nEins\nzwei drei\r\n\r\n")
 
 
+def test_neighbouring_licence_statements_are_all_found():
+    mit, apache = "Released under the MIT License", "Licensed under the Apache License, Version 2.0"
+    notice = [text for name, text in licences.TEMPLATES if name == "MIT"][-1]
+    for text, expected in ((f"{mit}. {apache}.", [("MIT", mit), ("Apache-2.0", apache)]), (f"{mit}.\n{mit}.", [("MIT", mit)] * 2),
+                           (f"{mit} and published under the terms", [("MIT", mit)]),
+                           (f"{mit}. {notice} {apache}", [("MIT", mit), ("MIT", notice[:-1]), ("Apache-2.0", apache)])):
+        assert [(f.licence, text[f.start:f.end]) for f in licences.Scanner().scan(text)] == expected
+
+
 def test_text_after_a_head_without_end_tag_is_kept():
     for page in ("<head><title>T</title><meta charset=utf-8><body><p>Text", "<head><title>T</title><p>Text", "<title>T</title>Text",
                  "<html><head><style>p {}</style><title>T</title></head><body>Text</body></html>"):
