@@ -24,26 +24,93 @@ from orderwatch.sources.tables import read_table
 WORD = re.compile(r"[^\W_]+")
 LEAST_SCORE = 0.8
 
-#: Licence identifiers with the notices and short texts that declare them.
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+        no_changes = "NoDerivatives" if version == "4.0" else "NoDerivs"
+        for code, title in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", f"-{no_changes}"),
+                            ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", f"-NonCommercial-{no_changes}")):
+            name = f"CC-{code}-{version}"
+            yield name, f"Licensed under CC {code} {version}."
+            yield name, f"This work is licensed under a Creative Commons Attribution{title} {version} {scope} License."
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    for code, title, thing, versions in (
+            ("GPL", "General Public License", "program", ("2", "3")),
+            ("LGPL", "Lesser General Public License", "library", ("2.1", "3")),
+            ("LGPL", "Library General Public License", "library", ("2",)),
+            ("AGPL", "Affero General Public License", "program", ("3",)),
+            ("GFDL", "Free Documentation License", "", ("1.1", "1.2", "1.3"))):
+        yield code, f"This work is licensed under the GNU {title}."
+        for version in versions:
+            name = f"{code}-{version}" + ".0" * ("." not in version)
+            dotted = name.rpartition("-")[2]
+            for number in dict.fromkeys((f"version {version}", f"version {dotted}", f"v{version}", f"v{dotted}")):
+                yield name, f"This work is licensed under the GNU {title}, {number}."
+                yield f"{name}-or-later", f"This work is licensed under the GNU {title}, {number} or later."
+                yield f"{name}-or-later", f"This work is licensed under the GNU {title}, {number} or any later version."
+            if thing:
+                notice = (f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          f"{title} as published by the Free Software Foundation, ")
+                yield name, f"{notice}version {version} of the License."
+                yield f"{name}-or-later", f"{notice}either version {version} of the License, or (at your option) any later version."
+            else:
+                notice = f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {title},
+                    Version {version}"""
+                yield name, notice
+                yield f"{name}-or-later", f"{notice} or any later version published by the Free Software Foundation"
+
+
+def _bsd() -> Iterator[tuple[str, str]]:
+    start = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution."""
+    credit = """All advertising materials mentioning features or use of this software must display the following
+        acknowledgement: This product includes software developed by the organization."""
+    names = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    yield "BSD", "Licensed under the BSD License."
+    for count, text in ((2, start), (3, f"{start} 3. {names}"), (4, f"{start} 3. {credit} 4. {names}")):
+        yield f"BSD-{count}-Clause", f"Licensed under the BSD {count}-Clause License."
+        yield f"BSD-{count}-Clause", text
+
+
+def _named() -> Iterator[tuple[str, str]]:
+    """Licences that are declared by their title, with and without a version."""
+    for code, title, versions in (
+            ("Apache", "Apache License", ("2.0", "1.1", "1.0")), ("MPL", "Mozilla Public License", ("2.0", "1.1", "1.0")),
+            ("EPL", "Eclipse Public License", ("2.0", "1.0")), ("BSL", "Boost Software License", ("1.0",)),
+            ("Artistic", "Artistic License", ("2.0", "1.0")), ("EUPL", "European Union Public Licence", ("1.2", "1.1")),
+            ("MIT", "MIT License", ()), ("ISC", "ISC License", ()), ("Zlib", "zlib License", ())):
+        yield code, f"{'Released' if code == 'MIT' else 'Licensed'} under the {title}."
+        for version in versions:
+            for number in (f", Version {version}", f" {version}", f" v{version}"):
+                yield f"{code}-{version}", f"Licensed under the {title}{number}."
+
+
+#: Licence identifiers with the notices and short texts that declare them. An
+#: identifier without a version stands for statements that name none.
 TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *_named(), *_creative_commons(), *_gnu(), *_bsd(),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
         the specific language governing permissions and limitations under the License."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version."""),
+    ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted."""),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+        and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+        Software is furnished to do so, all subject to the following:"""),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("MIT", "Released under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
@@ -51,6 +118,13 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means."""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for
+        any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+        restrictions:"""),
 )
 
 

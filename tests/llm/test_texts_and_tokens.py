@@ -87,6 +87,24 @@ def test_derived_records_keep_source_and_digests(spark):
     assert warc.record_bytes(text.headers, bytes(text.block)).endswith(b"\r\n\r\nEins\nzwei drei\r\n\r\n")
 
 
+def test_notices_that_differ_in_version_or_variant():
+    scanner = licences.Scanner()
+    for name, text in licences.TEMPLATES:
+        assert [f.licence for f in scanner.scan(text)] == [name], text
+    cc = "This work is licensed under a Creative Commons Attribution"
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU"
+    later = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    for name, text in (
+            ("CC-BY-NC-4.0", f"{cc}-NonCommercial 4.0 International License"), ("CC-BY-SA-3.0", f"{cc}-ShareAlike 3.0 Unported License"),
+            ("GPL-2.0-or-later", f"This program is free software; {gnu} General Public License {later.format(2)}"),
+            ("LGPL-2.1-or-later", f"This file is free software; {gnu} Lesser General Public License {later.format('2.1')}"),
+            ("AGPL-3.0-or-later", f"This program is free software: {gnu} Affero General Public License {later.format(3)}"),
+            ("GPL-3.0", "The code is licensed under the GNU General Public License v3.0"), ("Apache-1.1", "Licensed under the Apache License, Version 1.1")):
+        assert [f.licence for f in scanner.scan(text)] == [name], text
+    for text in ("It is licensed under the terms of the contract.", "This work is licensed under the Harbour Public License, version 3."):
+        assert not list(scanner.scan(text))
+
+
 def test_neighbouring_licence_statements_are_all_found():
     mit, apache = "Released under the MIT License", "Licensed under the Apache License, Version 2.0"
     notice = [text for name, text in licences.TEMPLATES if name == "MIT"][-1]
