@@ -1,13 +1,11 @@
 """Passages that an earlier document has already, found and cut out.
 
-A suffix of a document matters only down to the length of a passage, 50 words.
-Suffixes whose passage no other document can share are leaves of the suffix
-tree and are pruned first: every passage contains the smallest hash among its
-8-word grams, and that gram must occur in two documents. The suffixes left are
-partitioned by that gram, lengthened to the whole passage where many share it.
-Inside a partition, suffixes with equal passages meet in one inner node at
-passage depth; all but those of the smallest document repeat it. Neighbouring
-repeats of a document merge into the longest ones.
+Every window of 50 words is a passage, held as a hash. Passages that no other
+document can share go first: every passage contains the smallest hash among its
+8-word grams, and that gram must occur in two documents. The passages left are
+grouped by that gram, or by the whole passage where many share the gram. Of
+equal passages in a group, all but those of the smallest document are repeats.
+Neighbouring repeats of a document merge into the longest ones.
 """
 
 from __future__ import annotations
