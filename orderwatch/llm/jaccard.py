@@ -24,9 +24,11 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ from orderwatch.sources.tables import read_table
 WORDS = 4
 PERCENT = 85
 GROWTH = 1.6  # of set sizes from one band to the next; above 100 / PERCENT
+SLICE_BYTES = 4 << 20  # of text whose segments a task holds at a time
 BUCKET_BYTES = 16 << 20  # of text whose segments are grouped by one task
 CROWDED = np.uint64(0x5851F42D4C957F2D)  # keeps keys of crowded sets apart from others
 
@@ -157,12 +160,20 @@ CELLS = 512
 COPY, SHARED = 0, 1
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about ``SLICE_BYTES`` of text, so that a task's memory
+    follows from that and from the longest text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def _segments(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """The keys of all documents, packed by the bucket that groups them. Equal
-    sets in a batch are listed once; rows of negative buckets name the first of
+    sets in a slice are listed once; rows of negative buckets name the first of
     each, and hold the sizes and sketches of all."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in chain.from_iterable(map(slices, filter(len, batches))):
             ids = batch.column(0).to_numpy()
             first: dict[bytes, int] = {}
             firsts, sizes, keys, sketches = ids.copy(), np.zeros(len(ids), np.int64), [], []

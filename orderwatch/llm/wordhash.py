@@ -5,14 +5,17 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-KNOWN_WORDS = 1 << 20  # hashes remembered by a process
+KNOWN_WORDS = 1 << 17  # hashes remembered by a process
+LONG_WORD = 64  # bytes from which a word isn't remembered; with the above, about 30 MB at most
 
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) < LONG_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
