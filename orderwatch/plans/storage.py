@@ -11,7 +11,7 @@ from orderwatch.sources.tables import TABLES, table_path
 
 
 # Raise it when stored tables change their columns or meaning.
-LAYOUT = "3"
+LAYOUT = "4"
 
 
 def job_dir(spark: SparkSession, folder: str) -> str:

@@ -1,12 +1,9 @@
 """The delivery tracker as a fold over exports.
 
-Each export's snapshot depends on the snapshot before it, so exports are
-processed one after the other in run order. Every step is one distributed
-Spark job over all items of that export: read the staged tracked lines of the
-run and the preceding snapshot partition, match, tag, write the new
-partition. The number of steps grows with the number of exports, never with
-the data volume, and every step starts from written tables, so lineage stays
-one step long and a lost executor costs at most that step.
+Each export's snapshot depends on the snapshot before it, but only item by item.
+All exports that the history lacks are therefore folded in one job over the items
+(``operators.fold``), whatever their number. One new export for the daily job is
+matched with joins (``operators.matching``).
 
 Preparing the inputs (complete rows, types, stock, anchors, tokens) does not
 depend on history, so it runs once for all exports in one job and is staged
@@ -16,7 +13,10 @@ as a table partitioned by run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +25,13 @@ from pyspark.sql import types as T
 from orderwatch.functions.dates import run_day_of
 from orderwatch.operators.exceptions import classify_lines
 from orderwatch.functions.dates import date_literal, delivery_day_sql
-from orderwatch.operators.focus import active_accounts, focus_sql, with_account_group
-from orderwatch.operators.matching import CHANGE_FLAGS, match_lines
+from orderwatch.operators.focus import active_accounts, as_of_sql, focus_sql, with_account_group
+from orderwatch.operators.fold import fold_items
+from orderwatch.operators.matching import CHANGE_FLAGS, match_lines, with_previous_values
 from orderwatch.operators.prepare import failing_runs, stock_projection
 from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS
-from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, HistoryStore
+from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, WRITTEN, HistoryStore
 from orderwatch.sources.tables import run_ids
 from orderwatch.session import exists
 
@@ -54,41 +55,52 @@ META_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("passes", T.BooleanType()),
     T.StructField("tracked_lines", T.LongType()),
+    T.StructField("widest_item", T.LongType()),
 ])
 
+# Lines of one item in one export from which the item is matched by joins, which
+# Spark can split, not within one row.
+WIDE_ITEM = 1000
+
 
 @dataclass(frozen=True)
 class RunPlan:
+    """What staging found out about a run; ``widest_item`` is the largest number
+    of tracked lines that an item has in it."""
     run_id: int
     snapshot_date: dt.date | None
     passes: bool
     tracked_lines: int
+    widest_item: int
 
 
-def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
-                 accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu",
-                 lines_distinct: bool = False) -> DataFrame:
-    """The new snapshot's rows: current lines matched to ``previous``, flagged
-    and tagged; the trail is the previous row's token followed by its trail.
+def tagged_rows(kept: DataFrame, accounts: DataFrame, as_of: str, weekday: str = "Thu") -> DataFrame:
+    """History rows of matched lines that carry trail and snapshot_date, flagged
+    and tagged; ``as_of`` is the SQL of each row's export day.
 
-    Flags, tags and the trail are SQL expressions evaluated in two
-    projections after matching, which keeps the plan short for a
-    step that runs once per export.
+    Flags and tags are SQL expressions evaluated in two projections, which keeps
+    the plan short.
     """
-    kept = match_lines(current.select(*TRACKED_COLUMNS), previous, lines_distinct)
-    today = delivery_day_sql(date_literal(as_of), weekday)
+    today = delivery_day_sql(as_of, weekday)
     flagged = with_account_group(kept, accounts).selectExpr(
         "*", *CHANGE_FLAGS,
         f"confirmed_date > {delivery_day_sql('requested_date', weekday)} AS overdue",
         f"confirmed_date = {today} AS next_delivery")
+    return flagged.selectExpr("*", f"{focus_sql(today, weekday)} AS focus")
+
+
+def advance_rows(current: DataFrame, previous: DataFrame, as_of: dt.date,
+                 accounts: DataFrame, snapshot_date: dt.date, weekday: str = "Thu",
+                 lines_distinct: bool = False) -> DataFrame:
+    """The new snapshot's rows: current lines matched to ``previous``, flagged
+    and tagged; the trail is the previous row's token followed by its trail."""
+    kept = match_lines(current.select(*TRACKED_COLUMNS), previous, lines_distinct)
     trail = ("CASE WHEN prev_snapshot_date IS NULL THEN CAST(array() AS "
              "array<struct<snapshot_date:date,token:string>>) ELSE concat(array(named_struct("
              "'snapshot_date', prev_snapshot_date, 'token', prev_token)), coalesce(prev_trail, "
              "CAST(array() AS array<struct<snapshot_date:date,token:string>>))) END")
-    attributes = [c for c in HISTORY_COLUMNS if c not in ("focus", "trail", "snapshot_date")]
-    return flagged.selectExpr(*attributes, f"{focus_sql(today, weekday)} AS focus",
-                              f"{trail} AS trail",
-                              f"{date_literal(snapshot_date)} AS snapshot_date").select(*HISTORY_COLUMNS)
+    rows = kept.selectExpr("*", f"{trail} AS trail", f"{date_literal(snapshot_date)} AS snapshot_date")
+    return tagged_rows(rows, accounts, date_literal(as_of), weekday).select(*HISTORY_COLUMNS)
 
 
 def tracked_from_prepared(prepared: DataFrame) -> DataFrame:
@@ -116,6 +128,14 @@ def balanced_by_run(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "run_id")
 
 
+def run_figures(staged: DataFrame) -> DataFrame:
+    """Per run of staged lines: snapshot_date, tracked_lines and widest_item."""
+    items = staged.groupBy("run_id", "item_index").agg(
+        F.max("snapshot_date").alias("snapshot_date"), F.sum("copies").alias("lines"), F.count("*").alias("width"))
+    return items.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"), F.sum("lines").alias("tracked_lines"),
+                                       F.max("width").alias("widest_item"))
+
+
 class TrackerInputs:
     """Tracked lines of all exports, staged once, and each run's plan.
 
@@ -135,7 +155,7 @@ class TrackerInputs:
         if not meta:
             self._stage(prepared, stock, runs)
             meta = self._read_meta()
-        self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0)
+        self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0, r.widest_item or 0)
                       for r in meta]
 
     def _read_meta(self):
@@ -148,13 +168,12 @@ class TrackerInputs:
         staged = balanced_by_run(merge_twins(tracked_from_prepared(prepared)))
         staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
         written = self.spark.read.parquet(self.tracked_path)
-        per_run = written.groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"),
-                                                F.sum("copies").alias("tracked_lines"))
+        per_run = run_figures(written)
         bad = failing_runs(stock_projection(stock)).withColumn("_bad", F.lit(True))
         calendar = self.spark.createDataFrame([(r,) for r in ids], "run_id long")
         meta = (calendar.join(per_run, "run_id", "left").join(bad, "run_id", "left")
                 .select("run_id", "snapshot_date", F.col("_bad").isNull().alias("passes"),
-                        F.coalesce("tracked_lines", F.lit(0)).alias("tracked_lines")))
+                        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("tracked_lines", "widest_item"))))
         meta.coalesce(1).write.mode("overwrite").json(self.meta_path)
 
     def current(self, run_id: int) -> DataFrame:
@@ -198,6 +217,83 @@ def advance_run(store: HistoryStore, inputs: TrackerInputs, run_id: int,
     return store.write(rows, day, run_id)
 
 
+@dataclass(frozen=True)
+class Step:
+    """One run of a fold: the snapshot it continues (a run, a stored snapshot's
+    negative day number, or nothing) and the last run that continues this one."""
+    run_id: int
+    snapshot_date: dt.date
+    source: int | None
+    last_use: int | None
+
+
+def fold_steps(days: list[dt.date], plans: list[RunPlan]) -> tuple[list[Step], dict[dt.date, int]]:
+    """The steps of ``plans`` in run order over a store that has snapshots of
+    ``days``, and the stored snapshots they continue with the last run that does.
+
+    A run continues the greatest snapshot date before its own, in the version that
+    the latest run before it wrote.
+    """
+    order = sorted(days)
+    newest = {day: -day.toordinal() for day in order}
+    sources, last_use = {}, {}
+    for plan in plans:
+        place = bisect_left(order, plan.snapshot_date)
+        sources[plan.run_id] = source = newest[order[place - 1]] if place else None
+        if source is not None:
+            last_use[source] = plan.run_id
+        if plan.snapshot_date not in newest:
+            order.insert(place, plan.snapshot_date)
+        newest[plan.snapshot_date] = plan.run_id
+    steps = [Step(p.run_id, p.snapshot_date, sources[p.run_id], last_use.get(p.run_id)) for p in plans]
+    return steps, {dt.date.fromordinal(-key): run for key, run in last_use.items() if key < 0}
+
+
+def _wide_items(tracked: DataFrame, steps: list[Step], stored: DataFrame, accounts: DataFrame, path: str, weekday: str) -> DataFrame:
+    """History rows, with run_id, of items with very many lines: one distributed
+    job a run, because Spark can split the joins of one run but not an item's fold."""
+    spark = tracked.sparkSession
+    written = {}
+    for step in steps:
+        if step.source is None:
+            previous = stored.where("false")
+        elif step.source < 0:
+            previous = stored.where(F.col("run_id") == step.source)
+        else:
+            previous = written[step.source]
+        rows = advance_rows(tracked.where(F.col("run_id") == step.run_id), previous.select("item_index", "token", "trail", "snapshot_date"),
+                            run_day_of(step.run_id), accounts, step.snapshot_date, weekday, lines_distinct=True)
+        target = f"{path}/run_id={step.run_id}"
+        rows.write.parquet(target)
+        written[step.run_id] = spark.read.schema(rows.schema).parquet(target)
+    return reduce(DataFrame.unionByName, (rows.withColumn("run_id", F.lit(run).cast("bigint")) for run, rows in written.items()))
+
+
+def fold_runs(store: HistoryStore, tracked: DataFrame, plans: list[RunPlan], accounts: DataFrame, scratch: str,
+              weekday: str = "Thu") -> DataFrame:
+    """History rows, with run_id, of all ``plans`` over what the store holds.
+
+    Items are folded side by side in one job. Those with more than ``WIDE_ITEM``
+    lines in an export are matched run by run, and meanwhile kept under ``scratch``.
+    """
+    spark = store.spark
+    steps, used = fold_steps(store.snapshot_dates(), plans)
+    table = spark.createDataFrame([(s.run_id, s.snapshot_date, s.source, s.last_use) for s in steps],
+                                  "run_id long, snapshot_date date, source long, last_use long")
+    uses = spark.createDataFrame([(day, -day.toordinal(), run) for day, run in used.items()], "snapshot_date date, run_id long, last_use long")
+    stored = store.read(list(used)).join(uses, "snapshot_date")
+    wide = None
+    if any(p.widest_item > WIDE_ITEM for p in plans):
+        counts = tracked.join(table.select("run_id"), "run_id").groupBy("item_index", "run_id").count()
+        counts.where(F.col("count") > WIDE_ITEM).select("item_index").distinct().write.parquet(f"{scratch}/items")
+        items = spark.read.schema("item_index string").parquet(f"{scratch}/items")
+        wide = _wide_items(tracked.join(items, "item_index", "left_semi"), steps, stored.join(items, "item_index", "left_semi"),
+                           accounts, f"{scratch}/rows", weekday)
+        tracked, stored = (df.join(items, "item_index", "left_anti") for df in (tracked, stored))
+    rows = tagged_rows(with_previous_values(fold_items(tracked, table, stored)), accounts, as_of_sql(None), weekday).select("run_id", *HISTORY_COLUMNS)
+    return rows if wide is None else rows.unionByName(wide)
+
+
 def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = None,
              weekday: str = "Thu") -> HistoryStore:
     """Folds every export not yet recorded, in run order, over the store.
@@ -206,10 +302,14 @@ def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = Non
     resumes after the last recorded run; ``until`` stops after that many runs
     of the calendar have been recorded.
     """
-    for i, plan in enumerate(sorted(inputs.plans, key=lambda p: p.run_id)):
-        if until is not None and i >= until:
-            break
-        if plan.run_id in store.state.runs:
-            continue
-        advance_run(store, inputs, plan.run_id, weekday)
+    plans = sorted(inputs.plans, key=lambda p: p.run_id)[:until]
+    pending = [p for p in plans if p.run_id not in store.state.runs]
+    tracking = [p for p in pending if p.passes and p.snapshot_date is not None and p.tracked_lines]
+    written = {}
+    if tracking:
+        tracked = inputs.all_tracked().where(F.col("run_id").isin([p.run_id for p in tracking]))
+        rows = fold_runs(store, tracked, tracking, inputs.accounts, f"{store.path}/_wide-{uuid.uuid4().hex}", weekday)
+        written = store.write_runs(rows)
+    store.record_all([(p.run_id, p.snapshot_date, *written[p.run_id], WRITTEN) if p.run_id in written
+                      else (p.run_id, p.snapshot_date if p.passes else None, None, 0, NOTHING if p.passes else FAILED) for p in pending])
     return store

@@ -109,14 +109,19 @@ class HistoryStore:
     def record(self, run_id: int | None, snapshot_date: dt.date | None, version: str | None,
                rows: int, status: str) -> None:
         """Appends one record to the run log (durable once the write returns)."""
-        self.state.seq += 1
-        row = (self.state.seq, run_id, snapshot_date, version, rows, status,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        record = {f.name: v.isoformat() if isinstance(v, dt.date) else v
-                  for f, v in zip(LOG_SCHEMA.fields, row, strict=True)}
-        write_text(self.spark, self.log_path, f"record-{self.state.seq:09d}-{uuid.uuid4().hex[:8]}.json",
-                   json.dumps(record) + "\n")
-        self.state = apply(self.state, row)
+        self.record_all([(run_id, snapshot_date, version, rows, status)])
+
+    def record_all(self, records: list[tuple]) -> None:
+        """Appends records in order, all or none: (run_id, snapshot_date, version, rows, status)."""
+        if not records:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(seq, *record, now) for seq, record in enumerate(records, self.state.seq + 1)]
+        lines = [json.dumps({f.name: v.isoformat() if isinstance(v, dt.date) else v
+                             for f, v in zip(LOG_SCHEMA.fields, row, strict=True)}) + "\n" for row in rows]
+        write_text(self.spark, self.log_path, f"record-{rows[0][0]:09d}-{uuid.uuid4().hex[:8]}.json", "".join(lines))
+        for row in rows:
+            self.state = apply(self.state, row)
 
     def restate_from(self, run_id: int) -> None:
         """Voids what runs from ``run_id`` on wrote; they are folded again next."""
@@ -172,6 +177,18 @@ class HistoryStore:
         self.record(run_id, day, version, count, status)
         return count
 
+    def write_runs(self, rows: DataFrame) -> dict[int, tuple[str, int]]:
+        """Writes rows of several runs (with run_id), one version each, in one job;
+        returns each run's version and number of rows, for the caller to record."""
+        suffix = uuid.uuid4().hex[:8]
+        staged = rows.withColumn("version", F.concat(F.col("run_id").cast("string"), F.lit(f"-{suffix}")))
+        (staged.select(*HISTORY_COLUMNS, "version").hint("rebalance", "version").write.mode("append")
+         .partitionBy("snapshot_date", "version").parquet(self.path))
+        stored = self.spark.read.schema(T.StructType([*FILE_SCHEMA.fields, T.StructField("snapshot_date", T.DateType()),
+                                                      T.StructField("version", T.StringType())])).parquet(self.path)
+        counts = stored.where(F.col("version").endswith(suffix)).groupBy("version").count().collect()
+        return {int(r["version"].split("-")[0]): (r["version"], r["count"]) for r in counts}
+
     def write_many(self, rows: DataFrame, run_id: int | None, status: str) -> dict:
         """Writes rows of several snapshot dates (one version each) and records them."""
         version = f"{run_id if run_id is not None else 'legacy'}-{uuid.uuid4().hex[:8]}"

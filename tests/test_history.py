@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from orderwatch.plans import history
+from orderwatch.plans import history, tracker
 from orderwatch.plans.tracker import seed_legacy
 from orderwatch.sources.history_store import FAILED, HistoryStore
 from tests import synthetic
@@ -115,3 +115,29 @@ def test_promises_count_trails_only_before_the_oldest_snapshot(spark):
     assert got == {("I1", old, "2023.08.24_4/10", day(2023, 8, 24), 4, 10),
                    ("I1", first, "2023.09.01_4/10", day(2023, 9, 1), 4, 10),
                    ("I1", second, "odd", None, 0, None)}
+
+
+def test_wide_items_matched_run_by_run_give_the_same_store(spark, exports, monkeypatch):
+    folder, tables = exports
+    monkeypatch.setattr(tracker, "WIDE_ITEM", 1)
+    store = tracker.backfill(history._seeded_store(spark, folder, "wide"), history.tracker_inputs(spark, folder))
+    want = Counter({tuple(_norm(v) for v in k): n for k, n in synthetic.brute_backfill(tables).items()})
+    assert rows_of(store.read()) == want
+
+
+def test_one_pass_equals_run_by_run_on_odd_tables(spark, odd):
+    inputs = history.tracker_inputs(spark, odd)
+    once = tracker.backfill(history._seeded_store(spark, odd, "once"), inputs)
+    steps = history._seeded_store(spark, odd, "steps")
+    for plan in inputs.plans:
+        tracker.advance_run(steps, inputs, plan.run_id)
+    assert rows_of(once.read()) == rows_of(steps.read())
+
+
+def test_steps_follow_snapshot_dates_not_run_order():
+    day = dt.date
+    plans = [tracker.RunPlan(run, day(2023, 8, d), True, 1, 1) for run, d in ((1, 5), (2, 7), (3, 7), (4, 6), (5, 8))]
+    steps, used = tracker.fold_steps([day(2023, 8, 1), day(2023, 7, 1)], plans)
+    stored = -day(2023, 8, 1).toordinal()
+    assert [(s.run_id, s.source, s.last_use) for s in steps] == [(1, stored, 4), (2, 1, None), (3, 1, 5), (4, 1, None), (5, 3, None)]
+    assert used == {day(2023, 8, 1): 1}
