@@ -22,13 +22,15 @@ from orderwatch.operators import matching as mt
 from orderwatch.operators import prepare as pr
 from orderwatch.plans import orders as jobs
 from orderwatch.plans import layers, sql
-from orderwatch.plans.storage import job_dir
+from orderwatch.plans.storage import job_dir, lasting_dir
 from orderwatch.plans.tracker import (TrackerInputs, advance_rows, advance_run, backfill,
                                       seed_legacy)
 from orderwatch.schema import TRACKED_COLUMNS
 from orderwatch.sources import legacy as lg
 from orderwatch.sources import tables as tb
+from orderwatch.session import fingerprint
 from orderwatch.sources.history_store import HistoryStore
+from orderwatch.sources.parts import Parts
 
 RESUME_POINT = 0.5   # share of runs a stopped backfill completed, by default
 
@@ -240,9 +242,15 @@ AVAILABLE_OVERDUE_SQL = f"SELECT * FROM ({FOCUS_TAGS_SQL}) t WHERE focus LIKE '%
 # -- the history store ---------------------------------------------------------------
 
 def tracker_inputs(spark: SparkSession, folder: str) -> TrackerInputs:
-    return TrackerInputs(spark, f"{job_dir(spark, folder)}/tracker-inputs",
-                         layers.prepared(spark, folder), tb.stock_levels(spark, folder),
-                         tb.export_runs(spark, folder), tb.key_accounts(spark, folder))
+    """Staged tracked lines, brought up to date with the exports in ``folder``."""
+    path = f"{lasting_dir(spark, folder)}/tracker-inputs"
+    lines = layers.conformed_parts(spark, folder).parts
+    levels = Parts(spark, f"{path}/stock", "run_id")
+    stock = levels.signatures(tb.table_path(folder, "stock_levels"))
+    levels.refresh(stock, lambda runs, load: None)
+    signatures = {run: f"{lines[run].signature if run in lines else ''} {stock.get(run, '')}" for run in lines.keys() | stock.keys()}
+    return TrackerInputs(spark, path, layers.prepared(spark, folder), tb.stock_levels(spark, folder),
+                         tb.export_runs(spark, folder), tb.key_accounts(spark, folder), signatures)
 
 
 def fresh_store(spark: SparkSession, folder: str, name: str) -> HistoryStore:
@@ -292,9 +300,12 @@ def history_rerun(spark: SparkSession, folder: str, run_id: int | None = None) -
 
 
 def backfill_store(spark: SparkSession, folder: str) -> HistoryStore:
-    """The store after folding every export over the legacy sheet (built once)."""
+    """The store after folding every export over the legacy sheet. It lasts: new
+    exports continue it. Another legacy sheet or list of key accounts, which shape
+    every snapshot, starts another store."""
     inputs = tracker_inputs(spark, folder)
-    store = HistoryStore(spark, f"{job_dir(spark, folder)}/history")
+    shaped_by = fingerprint(spark, [tb.table_path(folder, name) for name in ("tracker_sheets", "key_accounts")])
+    store = HistoryStore(spark, f"{lasting_dir(spark, folder)}/history-{shaped_by}")
     seed_legacy(store, legacy_history_import(spark, folder))
     return backfill(store, inputs)
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderwatch.functions.dates import file_day, parse_export_date
 from orderwatch.functions.numbers import DIGITS_PATTERN, digits_number
 from orderwatch.operators import backlog as bl
 from orderwatch.operators.prepare import NOT_CONFIRMED, SALES_ORDER, no_nulls, with_keys
 from orderwatch.plans import sql
-from orderwatch.plans.storage import job_dir
-from orderwatch.session import exists
+from orderwatch.plans.storage import job_dir, lasting_dir
 from orderwatch.schema import BACKLOG_COLUMNS, EXPORT_COLUMNS
 from orderwatch.sources import sheets as sh
 from orderwatch.sources import tables as tb
+from orderwatch.sources.parts import Parts
 
 
 def header_normalise(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,30 +28,29 @@ def header_promotion(spark: SparkSession, folder: str) -> DataFrame:
     return sh.header_promotion(tb.sheet_rows(spark, folder))
 
 
-def append_new_files(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Appends the rows of workbooks not yet in ``target`` (partitioned by file).
+def ingest_workbooks(spark: SparkSession, folder: str, target: str, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``lines`` of every workbook's sheets, kept under ``target`` by workbook: only
+    new and changed workbooks are read and written."""
+    rows = tb.sheet_rows(spark, folder)
+    parts = Parts(spark, target, "file_name", T.StringType())
 
-    A workbook already ingested is skipped, so rerunning over a folder that
-    gained new exports reads and writes only the new ones.
-    """
-    stored = spark.read.schema(rows.schema)
-    if exists(spark, target):
-        rows = rows.join(stored.parquet(target).select("file_name").distinct(), "file_name", "left_anti")
-    rows.write.mode("append").partitionBy("file_name").parquet(target)
-    return stored.parquet(target)
+    def build(files: list[str], load: str) -> None:
+        new = lines(rows.where(F.col("file_name").isin(files)))
+        new.write.mode("overwrite").partitionBy("file_name").parquet(f"{parts.path}/lines/{load}")
+
+    parts.refresh(parts.signatures(tb.table_path(folder, "sheet_rows")), build)
+    return parts.read("lines", lines(rows).schema)
 
 
 def export_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Order-sheet rows of every workbook as one order-line table (text values)."""
-    out = target or f"{job_dir(spark, folder)}/ingested-orders"
-    table = append_new_files(spark, sh.order_sheet_lines(tb.sheet_rows(spark, folder)), out)
+    table = ingest_workbooks(spark, folder, target or f"{lasting_dir(spark, folder)}/ingested-orders", sh.order_sheet_lines)
     return table.select("file_name", "row_no", *sh.INGESTED_ORDER_COLUMNS)
 
 
 def stock_sheet_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stock-sheet rows of every workbook as a typed stock table."""
-    out = target or f"{job_dir(spark, folder)}/ingested-stock"
-    table = append_new_files(spark, sh.stock_sheet_lines(tb.sheet_rows(spark, folder)), out)
+    table = ingest_workbooks(spark, folder, target or f"{lasting_dir(spark, folder)}/ingested-stock", sh.stock_sheet_lines)
     return table.select("file_name", "row_no", "material", "material_text", "total_stock",
                         "valuation_class")
 

@@ -3,10 +3,10 @@
 Completeness needs every export column and typing parses three dates per
 line, so doing it inside each report would re-read and re-parse the raw
 table for every branch of every plan. Instead the conformed lines (all
-document categories, with their item keys) are written once per input and
-code version, partitioned by run, next to the lines held back for a bad
-date; reports read the compact typed table, with partition pruning on
-run_id.
+document categories, with their item keys) are written once per export,
+partitioned by run, next to the lines held back for a bad date; reports read
+the compact typed table, with partition pruning on run_id. A new export adds
+its own partition and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -16,27 +16,20 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from orderwatch.operators import prepare as pr
-from orderwatch.plans.storage import job_dir
+from orderwatch.plans.storage import lasting_dir
 from orderwatch.plans.tracker import balanced_by_run
 from orderwatch.schema import CONFORMED_COLUMNS
-from orderwatch.session import exists
 from orderwatch.sources import tables as tb
+from orderwatch.sources.parts import Parts
 
 
-def _is_done(spark: SparkSession, target: str) -> bool:
-    """Whether the layer under ``target`` was written to the end (its marker
-    is written last; output committers may not leave markers of their own)."""
-    marker = f"{target}/_done"
-    return exists(spark, marker) and spark.read.schema("done boolean").json(marker).count() > 0
+def of_runs(rows: DataFrame, runs: list[int]) -> DataFrame:
+    return rows.where(F.col("run_id").isin(runs))
 
 
-def _mark_done(spark: SparkSession, target: str) -> None:
-    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").json(
-        f"{target}/_done")
-
-
-def write_conformed(lines: DataFrame, target: str) -> None:
-    """Writes conformed lines (with keys) and quarantined lines under ``target``.
+def write_conformed(lines: DataFrame, target: str, load: str) -> None:
+    """Writes conformed lines (with keys) and quarantined lines as a load of the
+    tables under ``target``.
 
     Complete rows are balanced over the tasks first, so the checks run in
     parallel whatever the input files look like and a large export is written
@@ -45,34 +38,32 @@ def write_conformed(lines: DataFrame, target: str) -> None:
     """
     checked = pr.with_date_checks(balanced_by_run(pr.complete_rows(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (pr.with_keys(pr.conformed_from_checked(checked))
-         .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/lines"))
-        (pr.quarantined_from_checked(checked, lines.columns)
-         .write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/quarantine"))
+        for table, rows in (("lines", pr.with_keys(pr.conformed_from_checked(checked))),
+                            ("quarantine", pr.quarantined_from_checked(checked, lines.columns))):
+            rows.write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/{table}/{load}")
     finally:
         checked.unpersist()
 
 
-def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A written table with the columns of ``like``, also when it has no rows."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+def conformed_parts(spark: SparkSession, folder: str) -> Parts:
+    """The conformed layer, brought up to date with the exports in ``folder``: only
+    new and changed exports are read and written."""
+    parts = Parts(spark, f"{lasting_dir(spark, folder)}/conformed", "run_id")
+    parts.refresh(parts.signatures(tb.table_path(folder, "order_lines")), lambda runs, load: write_conformed(
+        of_runs(tb.order_lines(spark, folder), runs), parts.path, load))
+    return parts
 
 
 def conformed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed order lines of every export: CONFORMED_COLUMNS plus item keys."""
-    target = f"{job_dir(spark, folder)}/conformed"
-    if not _is_done(spark, target):
-        write_conformed(tb.order_lines(spark, folder), target)
-        _mark_done(spark, target)
     like = pr.with_keys(pr.conform_types(tb.order_lines(spark, folder)))
-    return _stored(spark, f"{target}/lines", like)
+    return conformed_parts(spark, folder).read("lines", like.schema)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Complete lines held back for a bad date, with the failing column."""
-    conformed_table(spark, folder)
-    return _stored(spark, f"{job_dir(spark, folder)}/conformed/quarantine",
-                   pr.quarantined_lines(tb.order_lines(spark, folder)))
+    like = pr.quarantined_lines(tb.order_lines(spark, folder))
+    return conformed_parts(spark, folder).read("quarantine", like.schema)
 
 
 def conformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from orderwatch.operators import backlog as bl
 from orderwatch.operators import exceptions as ex
 from orderwatch.operators import prepare as pr
 from orderwatch.operators.focus import active_accounts
-from orderwatch.plans.storage import job_dir
+from orderwatch.plans.storage import lasting_dir
 from orderwatch.plans.tracker import advance_rows, seed_legacy, tracked_from_prepared
 from orderwatch.sources import legacy as lg
 from orderwatch.sources import tables as tb
@@ -25,18 +25,20 @@ SUMMARY_SCHEMA = ("run_id long, snapshot_date date, part_delivered_lines long, f
 
 def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts: DataFrame,
                run_id: int, store: HistoryStore, backlog_path: str, quarantine_path: str,
-               summary_path: str, weekday: str = "Thu") -> DataFrame:
+               summary_path: str, weekday: str = "Thu", legacy: DataFrame | None = None) -> DataFrame:
     """Prepares one export, counts exceptions, advances the tracker, rewrites
     the backlog and records the run; returns the run's summary row.
 
     A material listed twice in the run's stock fails the run before anything
-    is written. Rerunning the same export against the same store replaces the
+    is written. ``legacy`` rows open an empty store. Rerunning the same export against the same store replaces the
     same history partition (the rerun reads the partition before it) and
     rewrites the same backlog, so it gives the same row and tables.
     """
     run = F.col("run_id") == run_id
     lines, stock = lines.filter(run), stock.filter(run)
     pr.require_unique_stock(stock, run_id)
+    if legacy is not None:
+        seed_legacy(store, legacy)
 
     complete = pr.complete_rows(lines)
     pr.quarantined_lines(complete).write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
@@ -47,7 +49,8 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
     try:
         counts = ex.delivery_exceptions(prepared).first()
         day = counts.snapshot_date if counts else None
-
+        # First the backlog: if overwriting it fails, the history hasn't moved on.
+        bl.unconfirmed_backlog(prepared).write.mode("overwrite").parquet(backlog_path)
         if day is not None:
             tracked = tracked_from_prepared(prepared)
             rows = advance_rows(tracked, store.previous(day), run_day_of(run_id),
@@ -57,7 +60,6 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
             store.record(run_id, None, None, 0, NOTHING)
             history_rows = 0
 
-        bl.unconfirmed_backlog(prepared).write.mode("overwrite").parquet(backlog_path)
         short = bl.shortfall_items(bl.item_rollup(prepared)).count()
     finally:
         prepared.unpersist()
@@ -77,13 +79,12 @@ def run_export(spark: SparkSession, lines: DataFrame, stock: DataFrame, accounts
 def fulfilment_run(spark: SparkSession, folder: str, run_id: int | None = None,
                    store_path: str | None = None) -> DataFrame:
     """The daily job for one export (default the earliest). Its history store
-    starts from the legacy sheet and lasts: each export continues the runs before it."""
+    starts from the legacy sheet and lasts: each export continues the runs before
+    it, also when ``folder`` has gained exports meanwhile."""
     run = tb.first_run_id(spark, folder) if run_id is None else run_id
-    base = job_dir(spark, folder)
-    store = HistoryStore(spark, store_path or f"{base}/daily/history")
-    seed_legacy(store, lg.legacy_history_import(tb.tracker_sheets(spark, folder)))
+    store = HistoryStore(spark, store_path or f"{lasting_dir(spark, folder)}/daily/history")
     out = store.path.rsplit("/", 1)[0]
     return run_export(spark, tb.order_lines(spark, folder), tb.stock_levels(spark, folder),
                       tb.key_accounts(spark, folder), run, store,
                       backlog_path=f"{out}/backlog", quarantine_path=f"{out}/quarantine",
-                      summary_path=f"{out}/runs")
+                      summary_path=f"{out}/runs", legacy=lg.legacy_history_import(tb.tracker_sheets(spark, folder)))

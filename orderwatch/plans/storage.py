@@ -1,7 +1,8 @@
-"""Where jobs keep what they write: a folder per input under the work folder."""
+"""Where jobs keep what they write: folders under the work folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,14 @@ from orderwatch.sources.tables import TABLES, table_path
 LAYOUT = "4"
 
 
+def lasting_dir(spark: SparkSession, folder: str) -> str:
+    """``<work folder>/orderwatch/<digest of the folder's name>``: for tables that go
+    on while exports are added to the folder."""
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    name = os.path.abspath(local) if os.path.exists(local) else folder.rstrip("/")
+    return f"{work_dir(spark)}/orderwatch/{hashlib.sha1(f'{LAYOUT} {name}'.encode()).hexdigest()[:16]}"
+
+
 def job_dir(spark: SparkSession, folder: str) -> str:
     """``<work folder>/orderwatch/<digest of inputs and layout>``.
 

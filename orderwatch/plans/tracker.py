@@ -32,8 +32,8 @@ from orderwatch.operators.prepare import failing_runs, stock_projection
 from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS
 from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, WRITTEN, HistoryStore
+from orderwatch.sources.parts import Parts
 from orderwatch.sources.tables import run_ids
-from orderwatch.session import exists
 
 TRACKED_SCHEMA = T.StructType([
     T.StructField("item_index", T.StringType()),
@@ -50,14 +50,6 @@ TRACKED_SCHEMA = T.StructType([
     T.StructField("copies", T.LongType()),
 ])
 
-META_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("snapshot_date", T.DateType()),
-    T.StructField("passes", T.BooleanType()),
-    T.StructField("tracked_lines", T.LongType()),
-    T.StructField("widest_item", T.LongType()),
-])
-
 # Lines of one item in one export from which the item is matched by joins, which
 # Spark can split, not within one row.
 WIDE_ITEM = 1000
@@ -72,6 +64,7 @@ class RunPlan:
     passes: bool
     tracked_lines: int
     widest_item: int
+    signature: str = ""
 
 
 def tagged_rows(kept: DataFrame, accounts: DataFrame, as_of: str, weekday: str = "Thu") -> DataFrame:
@@ -141,47 +134,38 @@ class TrackerInputs:
 
     ``prepared`` holds the prepared lines of every export (see
     ``operators.prepare.prepared_lines``); ``stock`` is only checked for
-    duplicated materials, to record which runs fail.
+    duplicated materials, to record which runs fail. ``signatures`` tell by run
+    what its lines and stock are; only runs with a new one are staged. Without
+    them, a run that is staged stays as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, prepared: DataFrame, stock: DataFrame,
-                 runs: DataFrame, accounts: DataFrame):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.tracked_path = f"{self.path}/tracked"
-        self.meta_path = f"{self.path}/meta"
+                 runs: DataFrame, accounts: DataFrame, signatures: dict[int, str] | None = None):
+        self.parts = Parts(spark, path, "run_id")
         self.accounts = active_accounts(accounts)
-        meta = self._read_meta()
-        if not meta:
-            self._stage(prepared, stock, runs)
-            meta = self._read_meta()
-        self.plans = [RunPlan(r.run_id, r.snapshot_date, bool(r.passes), r.tracked_lines or 0, r.widest_item or 0)
-                      for r in meta]
-
-    def _read_meta(self):
-        if not exists(self.spark, self.meta_path):
-            return []
-        return self.spark.read.schema(META_SCHEMA).json(self.meta_path).orderBy("run_id").collect()
-
-    def _stage(self, prepared: DataFrame, stock: DataFrame, runs: DataFrame) -> None:
-        ids = run_ids(runs)
-        staged = balanced_by_run(merge_twins(tracked_from_prepared(prepared)))
-        staged.write.mode("overwrite").partitionBy("run_id").parquet(self.tracked_path)
-        written = self.spark.read.parquet(self.tracked_path)
-        per_run = run_figures(written)
-        bad = failing_runs(stock_projection(stock)).withColumn("_bad", F.lit(True))
-        calendar = self.spark.createDataFrame([(r,) for r in ids], "run_id long")
-        meta = (calendar.join(per_run, "run_id", "left").join(bad, "run_id", "left")
-                .select("run_id", "snapshot_date", F.col("_bad").isNull().alias("passes"),
-                        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("tracked_lines", "widest_item"))))
-        meta.coalesce(1).write.mode("overwrite").json(self.meta_path)
+        given = signatures or {}
+
+        def stage(changed: list[int], load: str) -> dict[int, list]:
+            mine = F.col("run_id").isin(changed)
+            target = f"{self.parts.path}/tracked/{load}"
+            staged = balanced_by_run(merge_twins(tracked_from_prepared(prepared.where(mine))))
+            staged.write.mode("overwrite").partitionBy("run_id").parquet(target)
+            written = spark.read.schema(T.StructType([*TRACKED_SCHEMA.fields, T.StructField("run_id", T.LongType())])).parquet(target)
+            bad = {r.run_id for r in failing_runs(stock_projection(stock.where(mine))).collect()}
+            found = {r.run_id: r for r in run_figures(written).collect()}
+            return {run: [str(found[run].snapshot_date), run not in bad, found[run].tracked_lines, found[run].widest_item]
+                    if run in found else [None, run not in bad, 0, 0] for run in changed}
+
+        self.parts.refresh({run: given.get(run, "") for run in run_ids(runs)}, stage)
+        self.plans = [RunPlan(run, dt.date.fromisoformat(day) if day else None, passes, lines, widest, part.signature)
+                      for run, part in sorted(self.parts.parts.items()) for day, passes, lines, widest in [part.notes]]
 
     def current(self, run_id: int) -> DataFrame:
-        """The staged tracked lines of one run (one partition folder)."""
-        return self.spark.read.schema(TRACKED_SCHEMA).parquet(f"{self.tracked_path}/run_id={run_id}")
+        """The staged tracked lines of one run."""
+        return self.all_tracked().where(F.col("run_id") == run_id).drop("run_id")
 
     def all_tracked(self) -> DataFrame:
-        return self.spark.read.parquet(self.tracked_path)
+        return self.parts.read("tracked", T.StructType([*TRACKED_SCHEMA.fields, T.StructField("run_id", T.LongType())]))
 
     def plan(self, run_id: int) -> RunPlan:
         for p in self.plans:
@@ -300,9 +284,16 @@ def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = Non
 
     Runs already in the log are skipped, so calling it again after a stop
     resumes after the last recorded run; ``until`` stops after that many runs
-    of the calendar have been recorded.
+    of the calendar have been recorded. If a recorded run's lines or stock have
+    changed, or a run turns up before recorded ones, all runs from there on are
+    folded again.
     """
     plans = sorted(inputs.plans, key=lambda p: p.run_id)[:until]
+    done = store.state.runs
+    stale = [p.run_id for p in plans if (store.state.inputs[p.run_id] != p.signature if p.run_id in done
+                                         else any(run > p.run_id for run in done))]
+    if stale:
+        store.restate_from(min(stale))
     pending = [p for p in plans if p.run_id not in store.state.runs]
     tracking = [p for p in pending if p.passes and p.snapshot_date is not None and p.tracked_lines]
     written = {}
@@ -310,6 +301,7 @@ def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = Non
         tracked = inputs.all_tracked().where(F.col("run_id").isin([p.run_id for p in tracking]))
         rows = fold_runs(store, tracked, tracking, inputs.accounts, f"{store.path}/_wide-{uuid.uuid4().hex}", weekday)
         written = store.write_runs(rows)
-    store.record_all([(p.run_id, p.snapshot_date, *written[p.run_id], WRITTEN) if p.run_id in written
-                      else (p.run_id, p.snapshot_date if p.passes else None, None, 0, NOTHING if p.passes else FAILED) for p in pending])
+    store.record_all([(p.run_id, p.snapshot_date, *written[p.run_id], WRITTEN, p.signature) if p.run_id in written
+                      else (p.run_id, p.snapshot_date if p.passes else None, None, 0, NOTHING if p.passes else FAILED, p.signature)
+                      for p in pending])
     return store

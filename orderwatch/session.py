@@ -76,6 +76,32 @@ def fingerprint(spark: SparkSession, paths: Iterable[str], extra: str = "") -> s
     return digest.hexdigest()[:16]
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[dict[str, str], str]:
+    """The files of a table with their size and age, and the folder they lie in."""
+    files, where = file_system(spark, path)
+    found, entries = files.listFiles(where, True), {}
+    while found.hasNext():
+        entry = found.next()
+        if entry.getPath().getName()[0] not in "._":
+            entries[entry.getPath().toString()] = f"{entry.getLen()}:{entry.getModificationTime()}"
+    return entries, path if files.getFileStatus(where).isDirectory() else path.rsplit("/", 1)[0]
+
+
+def newest_text(spark: SparkSession, folder: str) -> str | None:
+    """The text of the file with the greatest name that ``write_text`` left in a folder."""
+    files, where = file_system(spark, folder)
+    if not files.exists(where):
+        return None
+    names = [status.getPath() for status in files.listStatus(where) if status.getPath().getName()[0] not in "._"]
+    if not names:
+        return None
+    stream = files.open(max(names, key=lambda p: p.getName()))
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Writes a small file under a temporary name and renames it, so a reader
     never sees half of it."""

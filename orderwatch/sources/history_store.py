@@ -41,6 +41,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("inputs", T.StringType()),   # signature of the run's lines and stock, if known
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
@@ -60,13 +61,14 @@ class StoreState:
     """The log as the driver sees it: current version of each snapshot date."""
     versions: dict = field(default_factory=dict)     # date -> (version, rows, run_id)
     runs: dict = field(default_factory=dict)         # run_id -> status of its last record
+    inputs: dict = field(default_factory=dict)       # run_id -> signature of what it was made from
     seq: int = 0
     active: list = field(default_factory=list)       # records not voided by a restate
 
 
 def apply(state: StoreState, record) -> StoreState:
     """The state after one log record, given as a row or a tuple in LOG_SCHEMA order."""
-    seq, run_id, day, version, rows, status = tuple(record)[:6]
+    seq, run_id, day, version, rows, status, inputs = tuple(record)[:7]
     state.seq = max(state.seq, seq)
     if status == RESTATE:
         state.active = [r for r in state.active if r[1] is None or r[1] < run_id]
@@ -74,7 +76,7 @@ def apply(state: StoreState, record) -> StoreState:
     else:
         state.active.append((seq, run_id, day, version, rows, status))
         if run_id is not None:
-            state.runs[run_id] = status
+            state.runs[run_id], state.inputs[run_id] = status, inputs or ""
     state.versions = {}
     for _, run, d, v, n, st in state.active:
         if st in (WRITTEN, LEGACY):
@@ -109,10 +111,11 @@ class HistoryStore:
     def record(self, run_id: int | None, snapshot_date: dt.date | None, version: str | None,
                rows: int, status: str) -> None:
         """Appends one record to the run log (durable once the write returns)."""
-        self.record_all([(run_id, snapshot_date, version, rows, status)])
+        self.record_all([(run_id, snapshot_date, version, rows, status, None)])
 
     def record_all(self, records: list[tuple]) -> None:
-        """Appends records in order, all or none: (run_id, snapshot_date, version, rows, status)."""
+        """Appends records in order, all or none: (run_id, snapshot_date, version, rows,
+        status, signature of the inputs)."""
         if not records:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -31,10 +31,10 @@ def legacy_history_import(sheet: DataFrame) -> DataFrame:
         parse_export_date("requested_date").alias("requested_date"),
         parse_export_date("confirmed_date").alias("confirmed_date"),
         "confirmed_qty", "total_stock", "open_qty",
-        F.element_at(entries, 1)["token"].alias("token"),
+        F.get(entries, F.lit(0))["token"].alias("token"),
         "focus", "changed", "improved", "overdue",
         F.coalesce(trail, F.array().cast("array<struct<snapshot_date:date,token:string>>")).alias("trail"),
-        label_date(F.element_at(entries, 1)["column"]).alias("snapshot_date"),
+        label_date(F.get(entries, F.lit(0))["column"]).alias("snapshot_date"),
     ).select(*HISTORY_COLUMNS)
 
 

@@ -42,5 +42,5 @@ def test_daily_job_fails_on_duplicate_stock_and_writes_nothing(spark, exports, t
     with pytest.raises(DuplicateStockError):
         run.fulfilment_run(spark, exports, synthetic.FAILING_RUN, store_path)
     store = HistoryStore(spark, store_path)
-    assert [r.status for r in store.log().collect()] == ["legacy"]
+    assert store.log().count() == 0
     assert not (tmp_path / "backlog").exists()
