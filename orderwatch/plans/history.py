@@ -245,12 +245,14 @@ def tracker_inputs(spark: SparkSession, folder: str) -> TrackerInputs:
     """Staged tracked lines, brought up to date with the exports in ``folder``."""
     path = f"{lasting_dir(spark, folder)}/tracker-inputs"
     lines = layers.conformed_parts(spark, folder).parts
-    levels = Parts(spark, f"{path}/stock", "run_id")
-    stock = levels.signatures(tb.table_path(folder, "stock_levels"))
-    levels.refresh(stock, lambda runs, load: None)
-    signatures = {run: f"{lines[run].signature if run in lines else ''} {stock.get(run, '')}" for run in lines.keys() | stock.keys()}
+
+    def signatures(staged: Parts) -> dict[int, str]:
+        stock = staged.signatures(tb.table_path(folder, "stock_levels"))
+        return {run: f"{lines[run].signature if run in lines else ''} {stock.get(run, '')}"
+                for run in tb.run_ids(tb.export_runs(spark, folder))}
+
     return TrackerInputs(spark, path, layers.prepared(spark, folder), tb.stock_levels(spark, folder),
-                         tb.export_runs(spark, folder), tb.key_accounts(spark, folder), signatures)
+                         tb.key_accounts(spark, folder), signatures)
 
 
 def fresh_store(spark: SparkSession, folder: str, name: str) -> HistoryStore:

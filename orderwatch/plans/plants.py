@@ -74,8 +74,8 @@ def onboard(spark: SparkSession, rows: DataFrame, accounts: DataFrame, base: str
         listed = pr.stock_projection(stock)
         prepared = pr.attach_stock(pr.passing(read["orders"].filter(own), listed), listed).select(*PREPARED_COLUMNS)
         folder = f"{base}/trackers/{plant.encode().hex()}"
-        inputs = TrackerInputs(spark, f"{folder}/inputs", prepared, stock,
-                               runs.filter(own & F.col("run_id").isNotNull()), accounts)
+        books = tb.run_ids(runs.filter(own & F.col("run_id").isNotNull()))
+        inputs = TrackerInputs(spark, f"{folder}/inputs", prepared, stock, accounts, lambda _, books=books: dict.fromkeys(books, ""))
         store = backfill(HistoryStore(spark, f"{folder}/history"), inputs)
         stores.append(store.read().select(F.lit(plant).alias("plant"), *HISTORY_COLUMNS))
         outcomes.append(store.log().select(F.lit(plant).alias("plant_code"), "run_id", "status"))

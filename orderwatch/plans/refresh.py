@@ -35,7 +35,7 @@ def refresh_exports(spark: SparkSession, lines: DataFrame, path: str) -> Parts:
         items = bl.horizon_filter(bl.item_rollup(orders)).hint("rebalance", "run_id")
         items.write.mode("overwrite").partitionBy("run_id").parquet(f"{parts.path}/backlog/{load}")
 
-    parts.built = parts.refresh({r.run_id: f"{r['rows']}:{r.hashes}" for r in row_sums(lines, "run_id").collect()}, build)
+    parts.refresh({r.run_id: f"{r['rows']}:{r.hashes}" for r in row_sums(lines, "run_id").collect()}, build)
     return parts
 
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +33,8 @@ from orderwatch.operators.matching import CHANGE_FLAGS, match_lines, with_previo
 from orderwatch.operators.prepare import failing_runs, stock_projection
 from orderwatch.functions.tokens import encode_token, open_quantity
 from orderwatch.schema import HISTORY_COLUMNS, TRACKED_COLUMNS
-from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, WRITTEN, HistoryStore
-from orderwatch.sources.parts import Parts
-from orderwatch.sources.tables import run_ids
+from orderwatch.sources.history_store import FAILED, LEGACY, NOTHING, RESTATE, WRITTEN, HistoryStore
+from orderwatch.sources.parts import Parts, row_sums
 
 TRACKED_SCHEMA = T.StructType([
     T.StructField("item_index", T.StringType()),
@@ -58,7 +59,7 @@ WIDE_ITEM = 1000
 @dataclass(frozen=True)
 class RunPlan:
     """What staging found out about a run; ``widest_item`` is the largest number
-    of tracked lines that an item has in it."""
+    of tracked lines that an item has in it. ``signature`` starts with its load."""
     run_id: int
     snapshot_date: dt.date | None
     passes: bool
@@ -66,6 +67,11 @@ class RunPlan:
     widest_item: int
     signature: str = ""
 
+    @property
+    def tracks(self) -> bool:
+        """Whether the run writes a snapshot."""
+        return self.passes and self.snapshot_date is not None and self.tracked_lines > 0
+
 
 def tagged_rows(kept: DataFrame, accounts: DataFrame, as_of: str, weekday: str = "Thu") -> DataFrame:
     """History rows of matched lines that carry trail and snapshot_date, flagged
@@ -134,16 +140,15 @@ class TrackerInputs:
 
     ``prepared`` holds the prepared lines of every export (see
     ``operators.prepare.prepared_lines``); ``stock`` is only checked for
-    duplicated materials, to record which runs fail. ``signatures`` tell by run
-    what its lines and stock are; only runs with a new one are staged. Without
-    them, a run that is staged stays as it is.
+    duplicated materials, to record which runs fail. ``signatures``, given the
+    staged parts, tell for every run what its lines and stock are; only runs with
+    a new one are staged.
     """
 
     def __init__(self, spark: SparkSession, path: str, prepared: DataFrame, stock: DataFrame,
-                 runs: DataFrame, accounts: DataFrame, signatures: dict[int, str] | None = None):
+                 accounts: DataFrame, signatures: Callable[[Parts], dict[int, str]]):
         self.parts = Parts(spark, path, "run_id")
         self.accounts = active_accounts(accounts)
-        given = signatures or {}
 
         def stage(changed: list[int], load: str) -> dict[int, list]:
             mine = F.col("run_id").isin(changed)
@@ -156,8 +161,8 @@ class TrackerInputs:
             return {run: [str(found[run].snapshot_date), run not in bad, found[run].tracked_lines, found[run].widest_item]
                     if run in found else [None, run not in bad, 0, 0] for run in changed}
 
-        self.parts.refresh({run: given.get(run, "") for run in run_ids(runs)}, stage)
-        self.plans = [RunPlan(run, dt.date.fromisoformat(day) if day else None, passes, lines, widest, part.signature)
+        self.parts.refresh(signatures(self.parts), stage)
+        self.plans = [RunPlan(run, dt.date.fromisoformat(day) if day else None, passes, lines, widest, f"{part.load} {part.signature}")
                       for run, part in sorted(self.parts.parts.items()) for day, passes, lines, widest in [part.notes]]
 
     def current(self, run_id: int) -> DataFrame:
@@ -167,6 +172,16 @@ class TrackerInputs:
     def all_tracked(self) -> DataFrame:
         return self.parts.read("tracked", T.StructType([*TRACKED_SCHEMA.fields, T.StructField("run_id", T.LongType())]))
 
+    def changed_items(self, runs: dict[int, str]) -> DataFrame:
+        """Items whose tracked lines differ from those that ``runs`` had when their
+        plans had these signatures. Loads are kept, so both states can be read."""
+        staged = self.parts.spark.read.schema(T.StructType([*TRACKED_SCHEMA.fields, T.StructField("load", T.IntegerType()), T.StructField(
+            "run_id", T.LongType())])).parquet(f"{self.parts.path}/tracked")
+        was = reduce(lambda a, b: a | b, ((F.col("run_id") == run) & (F.col("load") == int(signature.split()[0])) for run, signature in runs.items()))
+        now = reduce(lambda a, b: a | b, ((F.col("run_id") == run) & (F.col("load") == self.parts.parts[run].load) for run in runs))
+        old, new = (row_sums(staged.where(state).drop("load"), "item_index", "run_id") for state in (was, now))
+        return old.union(new).groupBy(*old.columns).count().where("count = 1").select("item_index").distinct()
+
     def plan(self, run_id: int) -> RunPlan:
         for p in self.plans:
             if p.run_id == run_id:
@@ -278,6 +293,36 @@ def fold_runs(store: HistoryStore, tracked: DataFrame, plans: list[RunPlan], acc
     return rows if wide is None else rows.unionByName(wide)
 
 
+def _restated(store: HistoryStore, inputs: TrackerInputs, plans: list[RunPlan], weekday: str) -> list[tuple] | None:
+    """Records that replace those of ``plans`` after some of their lines changed.
+
+    Only items with changed lines are folded again. Other rows of a snapshot are
+    taken over, and a snapshot that comes out as it was keeps its version. None if
+    that isn't enough, because a run is new, turned valid or invalid, or has another
+    snapshot date: then any item may change.
+    """
+    last = {r[1]: r for r in store.state.active if r[1] is not None}
+    same = all(p.run_id in last and last[p.run_id][2] == (p.snapshot_date if p.passes else None)
+               and (last[p.run_id][5] == WRITTEN) == p.tracks for p in plans)
+    changed = {p.run_id: store.state.inputs.get(p.run_id) for p in plans if store.state.inputs.get(p.run_id) != p.signature}
+    if not same or not all(changed.values()):
+        return None
+    tracking = [p for p in plans if p.tracks]
+    items = inputs.changed_items(changed).persist(StorageLevel.MEMORY_AND_DISK)
+    tracked = inputs.all_tracked().where(F.col("run_id").isin([p.run_id for p in tracking])).join(items, "item_index", "left_semi")
+    folded = fold_runs(store.before(plans[0].run_id), tracked, tracking, inputs.accounts, f"{store.path}/_wide-{uuid.uuid4().hex}",
+                       weekday).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = store.of_versions([last[p.run_id][3] for p in tracking])
+    sums = [{r.run_id: (r["rows"], r.hashes) for r in row_sums(rows, "run_id").collect()}
+            for rows in (folded, stored.join(items, "item_index", "left_semi"))]
+    moved = [p.run_id for p in tracking if sums[0].get(p.run_id) != sums[1].get(p.run_id)]
+    rows = folded.unionByName(stored.join(items, "item_index", "left_anti")).where(F.col("run_id").isin(moved))
+    written = store.write_runs(rows) if moved else {}
+    for df in (items, folded):
+        df.unpersist()
+    return [(p.run_id, last[p.run_id][2], *written.get(p.run_id, last[p.run_id][3:5]), last[p.run_id][5], p.signature) for p in plans]
+
+
 def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = None,
              weekday: str = "Thu") -> HistoryStore:
     """Folds every export not yet recorded, in run order, over the store.
@@ -285,23 +330,29 @@ def backfill(store: HistoryStore, inputs: TrackerInputs, until: int | None = Non
     Runs already in the log are skipped, so calling it again after a stop
     resumes after the last recorded run; ``until`` stops after that many runs
     of the calendar have been recorded. If a recorded run's lines or stock have
-    changed, or a run turns up before recorded ones, all runs from there on are
-    folded again.
+    changed, or a run turns up before recorded ones, all recorded runs from there
+    on are restated.
     """
     plans = sorted(inputs.plans, key=lambda p: p.run_id)[:until]
     done = store.state.runs
-    stale = [p.run_id for p in plans if (store.state.inputs[p.run_id] != p.signature if p.run_id in done
-                                         else any(run > p.run_id for run in done))]
+    newest = max(done, default=0)
+    stale = [p.run_id for p in plans if p.run_id < newest and p.run_id not in done
+             or p.run_id in done and store.state.inputs[p.run_id] != p.signature]
+    records = []
     if stale:
-        store.restate_from(min(stale))
-    pending = [p for p in plans if p.run_id not in store.state.runs]
-    tracking = [p for p in pending if p.passes and p.snapshot_date is not None and p.tracked_lines]
+        records.append((min(stale), None, None, 0, RESTATE, None))
+        again = _restated(store, inputs, [p for p in plans if min(stale) <= p.run_id <= newest], weekday)
+        if again:
+            store.record_all(records + again)
+            records = []
+    base = store.before(min(stale)) if records else store
+    pending = [p for p in plans if p.run_id not in base.state.runs]
+    tracking = [p for p in pending if p.tracks]
     written = {}
     if tracking:
         tracked = inputs.all_tracked().where(F.col("run_id").isin([p.run_id for p in tracking]))
-        rows = fold_runs(store, tracked, tracking, inputs.accounts, f"{store.path}/_wide-{uuid.uuid4().hex}", weekday)
-        written = store.write_runs(rows)
-    store.record_all([(p.run_id, p.snapshot_date, *written[p.run_id], WRITTEN, p.signature) if p.run_id in written
-                      else (p.run_id, p.snapshot_date if p.passes else None, None, 0, NOTHING if p.passes else FAILED, p.signature)
-                      for p in pending])
+        written = store.write_runs(fold_runs(base, tracked, tracking, inputs.accounts, f"{store.path}/_wide-{uuid.uuid4().hex}", weekday))
+    store.record_all(records + [
+        (p.run_id, p.snapshot_date, *written[p.run_id], WRITTEN, p.signature) if p.run_id in written
+        else (p.run_id, p.snapshot_date if p.passes else None, None, 0, NOTHING if p.passes else FAILED, p.signature) for p in pending])
     return store

@@ -22,7 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, field
+from copy import copy
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from orderwatch.session import exists, write_text
 # Stored columns: snapshot_date lives in the folder name.
 FILE_SCHEMA = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "snapshot_date"])
 
+STORED_SCHEMA = T.StructType([*FILE_SCHEMA.fields, T.StructField("snapshot_date", T.DateType()), T.StructField("version", T.StringType())])
+
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_id", T.LongType()),
@@ -72,7 +75,7 @@ def apply(state: StoreState, record) -> StoreState:
     state.seq = max(state.seq, seq)
     if status == RESTATE:
         state.active = [r for r in state.active if r[1] is None or r[1] < run_id]
-        state.runs = {r: st for r, st in state.runs.items() if r < run_id}
+        state.runs, state.inputs = ({r: v for r, v in known.items() if r < run_id} for known in (state.runs, state.inputs))
     else:
         state.active.append((seq, run_id, day, version, rows, status))
         if run_id is not None:
@@ -126,9 +129,16 @@ class HistoryStore:
         for row in rows:
             self.state = apply(self.state, row)
 
-    def restate_from(self, run_id: int) -> None:
-        """Voids what runs from ``run_id`` on wrote; they are folded again next."""
-        self.record(run_id, None, None, 0, RESTATE)
+    def before(self, run_id: int) -> HistoryStore:
+        """The store as if runs from ``run_id`` on had written nothing; only to be read."""
+        earlier = copy(self)
+        earlier.state = apply(replace(self.state, versions={}), (self.state.seq, run_id, None, None, 0, RESTATE, None))
+        return earlier
+
+    def of_versions(self, versions: list[str]) -> DataFrame:
+        """Rows that runs wrote in these versions, current or not, with run_id."""
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path).where(F.col("version").isin(versions))
+        return stored.select(F.split_part("version", F.lit("-"), F.lit(1)).cast("bigint").alias("run_id"), *HISTORY_COLUMNS)
 
     # -- reads -----------------------------------------------------------------
     def snapshot_dates(self) -> list[dt.date]:
@@ -187,8 +197,7 @@ class HistoryStore:
         staged = rows.withColumn("version", F.concat(F.col("run_id").cast("string"), F.lit(f"-{suffix}")))
         (staged.select(*HISTORY_COLUMNS, "version").hint("rebalance", "version").write.mode("append")
          .partitionBy("snapshot_date", "version").parquet(self.path))
-        stored = self.spark.read.schema(T.StructType([*FILE_SCHEMA.fields, T.StructField("snapshot_date", T.DateType()),
-                                                      T.StructField("version", T.StringType())])).parquet(self.path)
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
         counts = stored.where(F.col("version").endswith(suffix)).groupBy("version").count().collect()
         return {int(r["version"].split("-")[0]): (r["version"], r["count"]) for r in counts}
 

@@ -58,6 +58,7 @@ class Parts:
         self.parts: dict = {part: Part(*known) for part, *known in record["parts"]}
         self.files: dict = record["files"]
         self._saved_files = self.files
+        self.built: list = []  # by the last refresh
 
     def signatures(self, source: str) -> dict:
         """The signature of every part that the Parquet table ``source`` holds.
@@ -91,6 +92,7 @@ class Parts:
         """
         changed = [p for p, signature in signatures.items() if p not in self.parts or self.parts[p].signature != signature]
         parts = {p: known for p, known in self.parts.items() if p in signatures}
+        self.built = changed
         if self.number and not changed and parts == self.parts and self.files == self._saved_files:
             return []
         number = self.number + 1

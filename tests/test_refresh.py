@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderwatch.plans import history, ingest, layers, refresh, run
+from orderwatch.plans import history, ingest, layers, refresh, run, tracker
 from orderwatch.plans.storage import lasting_dir
 from orderwatch.sources import tables as tb
 from orderwatch.sources.history_store import HistoryStore
@@ -125,3 +125,25 @@ def test_legacy_row_without_confirmations(spark, small):
     sheet = tb.tracker_sheets(spark, small).limit(1).withColumn("confirmations", F.expr("slice(confirmations, 1, 0)"))
     row = legacy_history_import(sheet).first()
     assert (row.token, row.trail, row.snapshot_date) == (None, [], None)
+
+
+def test_late_lines_fold_only_their_items_again(spark, exports, tmp_path, monkeypatch):
+    folder, runs = str(tmp_path), synthetic.RUNS
+    start(spark, exports, folder, runs)
+    lines = tb.order_lines(spark, exports).where(F.col("run_id") == runs[1])
+    history.backfill_store(spark, folder)
+    row = next(r for r in history.backfill_store(spark, folder).read().collect() if r.snapshot_date and r.item_index and r.so_mat_index)
+    document, item = row.item_index.split("_")
+    late = lines.where((F.col("sales_document") == document) & (F.col("item_no") == item)).limit(1).withColumn("confirmed_date", F.lit("2023.10.05"))
+    assert late.count() == 1
+    late.write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    folded = []
+    fold = tracker.fold_runs
+    monkeypatch.setattr(tracker, "fold_runs", lambda store, tracked, *rest: folded.append(
+        {r[0] for r in tracked.select("item_index").distinct().collect()}) or fold(store, tracked, *rest))
+    store = history.backfill_store(spark, folder)
+    other = str(tmp_path / "again")
+    for table in (*GROWING, "key_accounts", "tracker_sheets"):
+        tb.read_table(spark, folder, table).write.parquet(f"{other}/{table}.parquet")
+    assert folded == [{row.item_index}]
+    assert rows_of(store.read()) == rows_of(history.history_backfill(spark, other))
