@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderwatch.functions.dates import run_day_of, snapshot_label
+from orderwatch.functions.dates import format_export_date, run_day_of, snapshot_label
 from orderwatch.functions.tokens import decode_token
 from orderwatch.operators import exceptions as ex
 from orderwatch.operators import focus as fo
@@ -501,3 +501,57 @@ def tracker_item_history(spark: SparkSession, folder: str, item_index: str | Non
         rows = rows.filter(F.col("item_index") == item_index)
     return promises(rows, min(store.snapshot_dates(), default=None)).orderBy(
         "item_index", "snapshot_date", "promised_date")
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Focus tags as alerts with a beginning and an end: the stretches of snapshots
+    in which an item keeps a tag."""
+    store = backfill_store(spark, folder)
+    days = spark.createDataFrame(list(enumerate(store.snapshot_dates())), "place int, snapshot_date date")
+    tagged = (store.read(store.snapshot_dates())
+              .select("item_index", "snapshot_date", "customer_name", F.explode(F.split("focus", fo.TAG_SEPARATOR)).alias("tag")).where("tag != ''")
+              .groupBy("item_index", "tag", "snapshot_date").agg(F.max("customer_name").alias("customer_name")).join(days, "snapshot_date"))
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy("item_index", "tag").orderBy("place"))
+    newest = F.lit(max(store.snapshot_dates(), default=None)).cast("date")
+    return (tagged.withColumn("stretch", stretch).groupBy("item_index", "tag", "stretch")
+            .agg(F.min("snapshot_date").alias("first_snapshot"), F.max("snapshot_date").alias("last_snapshot"),
+                 F.count("*").alias("snapshots"), F.max("customer_name").alias("customer_name"))
+            .withColumn("still_open", F.col("last_snapshot") == newest).drop("stretch"))
+
+
+SHEET_ORDER = ["sheet", "item_index", "confirmed_date"]
+
+
+def tracker_workbook(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The tracker as planners know it: one dated sheet for each snapshot that runs
+    wrote, sorted by item and promised day, with promises newest first.
+
+    Under ``target``, ``sheets`` holds the rows with one column for each run date,
+    and ``forgotten`` the forgotten lines of the run that wrote the sheet. Rows are
+    dealt out by ranges of the order, so the files of a sheet, read by name, are
+    sorted and no task sorts a whole snapshot.
+    """
+    store = backfill_store(spark, folder)
+    base = target or f"{job_dir(spark, folder)}/workbook-{uuid.uuid4().hex[:8]}"
+    writers = {day: run for day, (_, _, run) in store.state.versions.items() if run is not None}
+    cells = F.concat(F.array(F.struct(snapshot_label("snapshot_date").alias("column"), "token")), F.transform(
+        F.filter("trail", lambda e: e["token"].isNotNull()),
+        lambda e: F.struct(snapshot_label(e["snapshot_date"]).alias("column"), e["token"].alias("token"))))
+    rows = store.read(list(writers)).select(
+        snapshot_label("snapshot_date").alias("sheet"), "item_index", "so_mat_index", "product_line", "customer_name",
+        format_export_date("requested_date").alias("requested_date"), format_export_date("confirmed_date").alias("confirmed_date"),
+        "confirmed_qty", "total_stock", "focus", "open_qty", "changed", "improved", "overdue", cells.alias("confirmations"))
+    names = F.transform("confirmations", lambda c: c["column"])
+    dates = rows.select(F.explode(names).alias("label")).where("label IS NOT NULL").distinct().collect()
+    labels = sorted((r.label for r in dates), reverse=True)
+    wide = rows.withColumn("_names", names).select(*rows.columns[:-1], *(
+        F.when(F.array_contains("_names", label), F.element_at("confirmations", F.greatest(F.array_position("_names", label), F.lit(1)).cast("int"))["token"])
+        .alias(label) for label in labels))
+    (wide.repartitionByRange(*SHEET_ORDER).sortWithinPartitions(*SHEET_ORDER)
+     .write.mode("overwrite").partitionBy("sheet").parquet(f"{base}/sheets"))
+    sheets = spark.createDataFrame(list(writers.items()), "snapshot_date date, run_id long").select(
+        snapshot_label("snapshot_date").alias("sheet"), "run_id")
+    (ex.forgotten_lines(layers.prepared(spark, folder)).join(sheets, "run_id")
+     .repartitionByRange(*SHEET_ORDER).sortWithinPartitions(*SHEET_ORDER)
+     .write.mode("overwrite").partitionBy("sheet").parquet(f"{base}/forgotten"))
+    return rows.orderBy(*SHEET_ORDER)
