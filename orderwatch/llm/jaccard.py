@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwatch.llm.components import components
-from orderwatch.llm.storage import numbered, settled
+from orderwatch.llm.storage import numbered, settled, tidy
 from orderwatch.llm.wordhash import mix, passage_hashes, word_hashes
 from orderwatch.sources.tables import read_table
 
@@ -251,6 +251,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return both.select("a", "b", F.encode("text_a", "UTF-8"), F.encode("text_b", "UTF-8")).mapInArrow(compare, "a long, b long")
 
 
+@tidy
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document of ``docs`` (doc_id long, text): ``n_shingles`` and
     ``component_id``, the smallest doc_id reachable over links.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm.storage import numbered, settled
+from orderwatch.llm.storage import numbered, settled, tidy
 from orderwatch.llm.wordhash import mix, passage_hashes, word_hashes
 from orderwatch.sources.tables import read_table
 
@@ -120,6 +120,7 @@ def shared_grams(docs: DataFrame, passage: int, buckets: int) -> DataFrame:
     return packed.repartition(buckets, "bucket").mapInArrow(group, "doc_id long, gram long, docs long")
 
 
+@tidy
 def repeated_ranges(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """doc_id, first, end: runs of words (from 0, end exclusive) in passages that
     also start in a document with a smaller id. Runs of a document may overlap."""
@@ -199,7 +200,7 @@ def cut_repeats(docs: DataFrame, finish: Callable[[bytes], str | bytes], result:
     other.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    ranges = settled(repeated_ranges(docs, passage)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
+    ranges = repeated_ranges(docs, passage).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
