@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PART = 1 << 20  # characters from which a conversation goes on in another row
+ENCODED = 1 << 19  # characters from which rendered conversations are encoded, all together
 
 
 @dataclass(frozen=True)
@@ -118,18 +120,22 @@ def format_conversations(turns: DataFrame, vocabulary: str, template: Template =
         coder.no_truncation()
         coder.no_padding()
         coder.add_special_tokens(list(template.marks))
-        current, part, size, pieces, spans, ready = None, 0, 0, [], [], []
+        current, part, size, pieces, spans, ready, waiting = None, 0, 0, [], [], [], 0
 
         def close() -> None:
+            nonlocal waiting
             if pieces:
+                waiting += size
                 ready.append((current, part, len(pieces), "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)))
 
         def encoded() -> pa.RecordBatch:
+            nonlocal waiting
+            waiting = 0
             ids, parts, counts, texts, spans_ = zip(*ready, strict=True)
             tokens, starts, loss = [], [], []
             for found, wanted in zip(coder.encode_batch(list(texts), add_special_tokens=False), spans_, strict=True):
-                offsets = np.array(found.offsets, np.int32).reshape(-1, 2)
-                tokens.append(found.ids)
+                offsets = np.fromiter(chain.from_iterable(found.offsets), np.int32).reshape(-1, 2)
+                tokens.append(np.fromiter(found.ids, np.int32))
                 starts.append(offsets[:, 0])
                 loss.append(loss_mask(offsets[:, 0], offsets[:, 1], wanted))
             return pa.RecordBatch.from_arrays(
@@ -144,15 +150,15 @@ def format_conversations(turns: DataFrame, vocabulary: str, template: Template =
                     close()
                     part = part + 1 if pieces and conv_id == current else 0
                     current, size, pieces, spans = conv_id, 0, [], []
+                    if waiting >= ENCODED:
+                        yield encoded()
+                        ready.clear()
                 head = template.start + template.protect(role) + template.middle
                 body = template.protect(text)
                 if role in template.trained:
                     spans.append((size + len(head), size + len(head) + len(body)))
                 pieces.append(head + body + template.end)
                 size += len(pieces[-1])
-            if ready:
-                yield encoded()
-                ready.clear()
         close()
         if ready:
             yield encoded()
