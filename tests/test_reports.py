@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def test_alignment_equals_trying_all():
         pairs = {frozenset((a[3], more[p][3])) for a, p in zip(fewer, best)}
         assert {frozenset(m[1:3]) for m in got if m[0] == "changed"} == pairs
         assert len(got) == len(more)
-    assert movements.aligned(*(__import__("numpy").array([[1, 2**60], [2, 5]]) for _ in range(2))) == [0, 1]
+    assert movements.aligned(*(np.array([[1, 2**60], [2, 5]]) for _ in range(2))) == [0, 1]
 
 
 def test_movements_lose_and_double_no_line(spark, exports):
