@@ -76,9 +76,14 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return packed.withColumn(other_name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))))
 
     def cells(queries: DataFrame, *more: str) -> DataFrame:
-        """Each block of queries beside each block of candidates."""
+        """Each block of queries beside each block of candidates.
+
+        The planner takes the blocks for as small as the table they come from, though
+        each is repeated for every block of the other side. The hint keeps it from
+        gathering them on the driver to broadcast them.
+        """
         return blocks(candidates, n_rows, "r", n_queries, "q").join(
-            blocks(queries, n_queries, "q", n_rows, "r", *more), ["r", "q"]).select("rows", "queries")
+            blocks(queries, n_queries, "q", n_rows, "r", *more).hint("merge"), ["r", "q"]).select("rows", "queries")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):

@@ -25,6 +25,13 @@ def test_top_k_equals_brute_force(spark):
     assert topk.exact_top_k(df.where("false"), df, 5).count() == 0
 
 
+def test_repeated_blocks_are_never_broadcast(spark):
+    df = spark.range(50).selectExpr("id", "array(id, 1L) AS vector")
+    found = topk.exact_top_k(df, df, 3)
+    assert found.count() == 150
+    assert not re.search(r"BroadcastHashJoin \[[rq]#", found._jdf.queryExecution().toString())
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7), (200, 100), (200, 100)]
     found = {r.id: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
