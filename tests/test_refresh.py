@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderwatch.operators import prepare as pr
 from orderwatch.plans import history, ingest, layers, refresh, run, tracker
 from orderwatch.plans.storage import lasting_dir
 from orderwatch.sources import tables as tb
@@ -58,6 +59,21 @@ def test_a_new_export_adds_its_partition_and_continues_the_history(spark, export
     assert data_files(lasting_dir(spark, folder)) == written
 
 
+def test_a_large_export_is_written_by_several_tasks(spark, exports, tmp_path):
+    lines = spark.read.parquet(f"{exports}/order_lines.parquet").withColumn("run_id", F.lit(2023060501).cast("long"))
+    many = spark.range(0, 60, 1, 6).crossJoin(F.broadcast(lines)).select(*lines.columns)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        layers.write_conformed(many, str(tmp_path), "load=1")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "lines").rglob("*.parquet"))) > 1
+    written = sum(spark.read.parquet(str(tmp_path / table)).count() for table in ("lines", "quarantine"))
+    assert written == pr.complete_rows(many).count()
+
+
 def test_a_changed_export_replaces_only_its_own(spark, exports, tmp_path):
     folder, runs = str(tmp_path), synthetic.RUNS
     start(spark, exports, folder, runs)
