@@ -41,9 +41,9 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _summed(vectors: DataFrame, vector: str, part) -> dict[int, np.ndarray]:
+def row_totals(vectors: DataFrame, vector: str, part) -> DataFrame:
     """Row by row, the sum over all batches of the matrix that ``part`` makes of
-    each. Every task sums its own batches, then each row is summed on its own."""
+    each. Every task sums its own batches; Spark adds up the tasks' sums entry by entry."""
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in filter(len, batches):
@@ -52,17 +52,13 @@ def _summed(vectors: DataFrame, vector: str, part) -> dict[int, np.ndarray]:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(list(total))], ["row", "sums"])
 
-    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, sums in zip(batch.column(0).to_pylist(), _matrix(batch.column(1)) if len(batch) else (), strict=True):
-                totals[row] = totals[row] + sums if row in totals else sums
-        if totals:
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(list(totals.values()))], ["row", "sums"])
-
-    kind = "row int, sums array<double>"
-    sums = vectors.select(F.col(vector).cast("array<double>")).mapInArrow(by_task, kind)
-    return {r["row"]: np.array(r["sums"]) for r in sums.repartition("row").mapInArrow(by_row, kind).toLocalIterator()}
+    sums = vectors.select(F.col(vector).cast("array<double>")).mapInArrow(by_task, "row int, sums array<double>")
+    entries = sums.select("row", F.posexplode("sums").alias("place", "entry")).groupBy("row", "place").agg(F.sum("entry").alias("entry"))
+    return entries.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "entry")))["entry"].alias("sums"))
+
+
+def _summed(vectors: DataFrame, vector: str, part) -> dict[int, np.ndarray]:
+    return {r["row"]: np.array(r["sums"]) for r in row_totals(vectors, vector, part).toLocalIterator()}
 
 
 def _centred_gram(vectors: DataFrame, vector: str, mean: np.ndarray, factors: list[np.ndarray]) -> np.ndarray:

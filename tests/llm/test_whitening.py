@@ -45,3 +45,10 @@ def test_too_little_to_whiten(spark):
         found, out = whitened(spark, rows)
         assert len(found.variances) == 0
         assert [r.whitened for r in out.collect()] == [[]] * (3 if found.n else 0)
+
+
+def test_sums_of_many_tasks_take_one_python_step(spark):
+    vectors = spark.range(0, 1000, 1, 50).selectExpr("array(cast(id as double), 1D) AS vector")
+    totals = whitening.row_totals(vectors, "vector", lambda rows: rows.T @ rows)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r["row"]: r["sums"] for r in totals.collect()} == {0: [332833500.0, 499500.0], 1: [499500.0, 1000.0]}
