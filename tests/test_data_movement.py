@@ -38,3 +38,9 @@ def test_the_fold_joins_only_earlier_rows_by_item(spark, folder, plan):
                                        "trail array<struct<snapshot_date:date,token:string>>")
     tracked = spark.createDataFrame([], tracker.TRACKED_SCHEMA)
     assert plan(fold_items(tracked, steps, stored)).count("SortMergeJoin") == 1
+
+
+def test_anchors_and_failing_runs_go_to_the_lines(spark, folder, plan):
+    orders = layers.sales_orders(spark, folder)
+    assert "SortMergeJoin" not in plan(ex.classify_lines(orders))
+    assert "SortMergeJoin" not in plan(passing(orders, stock_projection(tb.stock_levels(spark, folder))))
