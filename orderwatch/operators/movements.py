@@ -68,7 +68,7 @@ def line_movements(tracked: DataFrame, calendar: DataFrame) -> DataFrame:
     an equal token on the other side are brought together, by run and item.
     """
     counts = tracked.groupBy("run_id", "item_index", *LINE).agg(F.count("*").alias("n"))
-    steps = calendar.where("previous_run_id IS NOT NULL")
+    steps = F.broadcast(calendar.where("previous_run_id IS NOT NULL"))  # one row per export
     new = counts.join(steps, "run_id").withColumnRenamed("n", "new")
     old = (counts.withColumnsRenamed({"run_id": "previous_run_id", "n": "old"}).join(steps, "previous_run_id"))
     keys = ["run_id", "previous_run_id", "item_index", *LINE]

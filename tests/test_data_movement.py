@@ -44,3 +44,8 @@ def test_anchors_and_failing_runs_go_to_the_lines(spark, folder, plan):
     orders = layers.sales_orders(spark, folder)
     assert "SortMergeJoin" not in plan(ex.classify_lines(orders))
     assert "SortMergeJoin" not in plan(passing(orders, stock_projection(tb.stock_levels(spark, folder))))
+
+
+def test_movements_find_the_previous_export_without_moving_lines(spark, folder, plan):
+    tracked = spark.createDataFrame([], tracker.TRACKED_SCHEMA).select("run_id", "item_index", *mv.LINE)
+    assert "SortMergeJoin" not in plan(mv.line_movements(tracked, calendar(spark, folder)))
