@@ -49,3 +49,8 @@ def test_anchors_and_failing_runs_go_to_the_lines(spark, folder, plan):
 def test_movements_find_the_previous_export_without_moving_lines(spark, folder, plan):
     tracked = spark.createDataFrame([], tracker.TRACKED_SCHEMA).select("run_id", "item_index", *mv.LINE)
     assert "SortMergeJoin" not in plan(mv.line_movements(tracked, calendar(spark, folder)))
+
+
+def test_versions_number_exports_without_moving_lines(spark, folder, plan):
+    lines = tb.order_lines(spark, folder)
+    assert "SortMergeJoin" not in plan(vs.order_line_versions(lines, tb.export_runs(spark, folder)))
