@@ -54,3 +54,8 @@ def test_movements_find_the_previous_export_without_moving_lines(spark, folder,
 def test_versions_number_exports_without_moving_lines(spark, folder, plan):
     lines = tb.order_lines(spark, folder)
     assert "SortMergeJoin" not in plan(vs.order_line_versions(lines, tb.export_runs(spark, folder)))
+
+
+def test_the_quality_report_brings_no_texts_together(spark, folder, plan):
+    report = plan(qu.run_quality_report(tb.export_runs(spark, folder), tb.order_lines(spark, folder), tb.stock_levels(spark, folder)))
+    assert not [line for line in report.splitlines() if "hashpartitioning" in line and "customer_ref" in line]
