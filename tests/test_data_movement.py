@@ -59,3 +59,7 @@ def test_versions_number_exports_without_moving_lines(spark, folder, plan):
 def test_the_quality_report_brings_no_texts_together(spark, folder, plan):
     report = plan(qu.run_quality_report(tb.export_runs(spark, folder), tb.order_lines(spark, folder), tb.stock_levels(spark, folder)))
     assert not [line for line in report.splitlines() if "hashpartitioning" in line and "customer_ref" in line]
+
+
+def test_a_wide_snapshot_is_made_row_by_row(spark, folder, plan):
+    assert "Exchange" not in plan(history.history_wide(spark, folder))
