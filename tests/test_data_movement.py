@@ -1,6 +1,8 @@
 """Which rows the plans bring together: tables with one row per export go to the
 lines, never the lines to them, because an export can be large."""
 
+from functools import reduce
+
 import pytest
 
 from orderwatch.operators import exceptions as ex
@@ -32,6 +34,14 @@ def plan(spark):
     spark.conf.set(name, before)
 
 
+def shuffled_jobs(spark, name, work):
+    """How many of the jobs that ``work`` runs read what another stage shuffled."""
+    spark.sparkContext.setJobGroup(name, name)
+    work()
+    tracker = spark.sparkContext.statusTracker()
+    return sum(len(tracker.getJobInfo(job).stageIds) > 1 for job in tracker.getJobIdsForGroup(name))
+
+
 def test_the_fold_joins_only_earlier_rows_by_item(spark, folder, plan):
     steps = spark.createDataFrame([], "run_id long, snapshot_date date, source long, last_use long")
     stored = spark.createDataFrame([], "run_id long, item_index string, snapshot_date date, token string, "
@@ -63,3 +73,9 @@ def test_the_quality_report_brings_no_texts_together(spark, folder, plan):
 
 def test_a_wide_snapshot_is_made_row_by_row(spark, folder, plan):
     assert "Exchange" not in plan(history.history_wide(spark, folder))
+
+
+def test_conformed_lines_are_written_where_they_are_read(spark, folder, tmp_path):
+    lines = tb.order_lines(spark, folder)
+    several = reduce(type(lines).union, [lines] * spark.sparkContext.defaultParallelism)
+    assert shuffled_jobs(spark, "conformed", lambda: layers.write_conformed(several, str(tmp_path), "load=1")) == 0
