@@ -1,6 +1,7 @@
 """Which rows the plans bring together: tables with one row per export go to the
 lines, never the lines to them, because an export can be large."""
 
+import datetime as dt
 from functools import reduce
 
 import pytest
@@ -13,7 +14,9 @@ from orderwatch.operators.fold import fold_items
 from orderwatch.operators.prepare import passing, stock_projection
 from orderwatch.plans import history, layers, tracker
 from orderwatch.plans.orders import calendar
+from orderwatch.schema import HISTORY_SCHEMA
 from orderwatch.sources import tables as tb
+from orderwatch.sources.history_store import HistoryStore
 from tests import synthetic
 
 
@@ -79,3 +82,11 @@ def test_conformed_lines_are_written_where_they_are_read(spark, folder, tmp_path
     lines = tb.order_lines(spark, folder)
     several = reduce(type(lines).union, [lines] * spark.sparkContext.defaultParallelism)
     assert shuffled_jobs(spark, "conformed", lambda: layers.write_conformed(several, str(tmp_path), "load=1")) == 0
+
+
+def test_snapshots_of_many_runs_are_written_where_they_are_made(spark, tmp_path):
+    day = dt.date(2023, 8, 11)
+    rows = spark.createDataFrame([(run, *[None] * 15, day) for run in (1, 2, 2)], f"run_id long, {HISTORY_SCHEMA.simpleString()[7:-1]}")
+    store, written = HistoryStore(spark, str(tmp_path)), {}
+    assert shuffled_jobs(spark, "snapshots", lambda: written.update(store.write_runs(rows))) == 1  # the count of rows
+    assert {run: n for run, (_, n) in written.items()} == {1: 1, 2: 2}
