@@ -12,6 +12,7 @@ scores the newest one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -47,7 +48,8 @@ def labelled(rows: DataFrame) -> DataFrame:
     Successors are found with an equi-join on (item, snapshot date, token)
     against the head of each later row's trail (a missing token matches a
     missing token, as in pairing); the successor side is first reduced to
-    one flag per key, so a row never multiplies.
+    one flag per key, so a row never multiplies. Both sides are large: stored rows
+    look small because trails compress well, so a merge join is asked for.
     """
     heads = (rows.filter(F.size("trail") > 0)
              .select("item_index", F.col("trail")[0]["snapshot_date"].alias("snapshot_date"),
@@ -58,14 +60,22 @@ def labelled(rows: DataFrame) -> DataFrame:
     heads = heads.withColumnsRenamed({"item_index": "_item", "snapshot_date": "_day", "token": "_token"})
     matched = ((F.col("item_index") == F.col("_item")) & (F.col("snapshot_date") == F.col("_day"))
                & F.col("token").eqNullSafe(F.col("_token")))
-    return rows.join(heads, matched, "inner").drop("_item", "_day", "_token")
+    return rows.join(heads.hint("merge"), matched, "inner").drop("_item", "_day", "_token")
+
+
+def examples(rows: DataFrame) -> DataFrame:
+    """Labelled rows as snapshot_date, features and ``slipped``. Features are taken
+    before the rows meet their successors, so trails stay where they are."""
+    return labelled(features(rows)).select("snapshot_date", *FEATURES, "slipped")
 
 
 def fit_weights(train: DataFrame, max_iter: int = 50) -> tuple[list[float], float]:
     """Logistic-regression coefficients (on the original feature scale) and intercept."""
+    train = train.select(*FEATURES, "slipped").persist(StorageLevel.MEMORY_AND_DISK)  # read several times
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
     model = LogisticRegression(featuresCol="features", labelCol="slipped", maxIter=max_iter,
                                regParam=0.01, standardization=True).fit(assembled)
+    train.unpersist()
     return [float(w) for w in model.coefficients.toArray()], float(model.intercept)
 
 
@@ -80,7 +90,7 @@ def score_column(weights: list[float], intercept: float):
 
 def held_out_auc(rows: DataFrame, split_date) -> float:
     """Area under ROC on snapshots from ``split_date`` on, trained on earlier ones."""
-    data = features(labelled(rows))
+    data = examples(rows)
     train = data.filter(F.col("snapshot_date") < split_date)
     test = data.filter(F.col("snapshot_date") >= split_date)
     weights, intercept = fit_weights(train)
@@ -90,7 +100,7 @@ def held_out_auc(rows: DataFrame, split_date) -> float:
 
 def score_latest(rows: DataFrame, latest) -> DataFrame:
     """Trains on every labelled snapshot before ``latest`` and scores its rows."""
-    weights, intercept = fit_weights(features(labelled(rows).filter(F.col("snapshot_date") < latest)))
+    weights, intercept = fit_weights(examples(rows).filter(F.col("snapshot_date") < latest))
     current = features(rows.filter(F.col("snapshot_date") == latest))
     return current.select("snapshot_date", "item_index", "customer_name", "token",
                           score_column(weights, intercept).alias("slip_probability"))

@@ -2,6 +2,7 @@
 lines, never the lines to them, because an export can be large."""
 
 import datetime as dt
+import re
 from functools import reduce
 
 import pytest
@@ -12,6 +13,7 @@ from orderwatch.operators import quality as qu
 from orderwatch.operators import versions as vs
 from orderwatch.operators.fold import fold_items
 from orderwatch.operators.prepare import passing, stock_projection
+from orderwatch.operators.slip import examples
 from orderwatch.plans import history, layers, tracker
 from orderwatch.plans.orders import calendar
 from orderwatch.schema import HISTORY_SCHEMA
@@ -90,3 +92,10 @@ def test_snapshots_of_many_runs_are_written_where_they_are_made(spark, tmp_path)
     store, written = HistoryStore(spark, str(tmp_path)), {}
     assert shuffled_jobs(spark, "snapshots", lambda: written.update(store.write_runs(rows))) == 1  # the count of rows
     assert {run: n for run, (_, n) in written.items()} == {1: 1, 2: 2}
+
+
+def test_trails_stay_behind_when_promises_meet_their_successors(spark, plan):
+    joined = plan(examples(spark.createDataFrame([], HISTORY_SCHEMA).repartition(2)))
+    moved = [joined.splitlines()[i + 1] for i, line in enumerate(joined.splitlines()) if "Exchange hashpartitioning" in line]
+    assert any("past_moves" in line for line in moved)
+    assert not any(re.search(r"[\[ ]trail#\d+[,\]]", line) for line in moved)
