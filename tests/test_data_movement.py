@@ -99,3 +99,9 @@ def test_trails_stay_behind_when_promises_meet_their_successors(spark, plan):
     moved = [joined.splitlines()[i + 1] for i, line in enumerate(joined.splitlines()) if "Exchange hashpartitioning" in line]
     assert any("past_moves" in line for line in moved)
     assert not any(re.search(r"[\[ ]trail#\d+[,\]]", line) for line in moved)
+
+
+def test_exceptions_are_counted_before_names_are_sorted(spark, folder, plan):
+    report = plan(ex.exceptions_by_customer(layers.prepared(spark, folder)))
+    lines = report.splitlines()
+    assert max(i for i, x in enumerate(lines) if "SortAggregate" in x) < min(i for i, x in enumerate(lines) if "HashAggregate" in x)
