@@ -101,6 +101,15 @@ def test_trails_stay_behind_when_promises_meet_their_successors(spark, plan):
     assert not any(re.search(r"[\[ ]trail#\d+[,\]]", line) for line in moved)
 
 
+def test_lines_need_no_stock_where_no_report_shows_it(spark, folder, plan):
+    assert "SortMergeJoin" not in plan(ex.forgotten_lines(layers.prepared(spark, folder)))
+
+
+def test_the_preview_sorts_lines_in_tasks_of_limited_size(spark, folder, plan):
+    preview = plan(ex.forgotten_preview(ex.forgotten_lines(layers.prepared(spark, folder))))
+    assert "WindowGroupLimit" in preview.split("REBALANCE_PARTITIONS")[0] and "REBALANCE_PARTITIONS" in preview
+
+
 def test_exceptions_are_counted_before_names_are_sorted(spark, folder, plan):
     report = plan(ex.exceptions_by_customer(layers.prepared(spark, folder)))
     lines = report.splitlines()
