@@ -114,3 +114,7 @@ def test_exceptions_are_counted_before_names_are_sorted(spark, folder, plan):
     report = plan(ex.exceptions_by_customer(layers.prepared(spark, folder)))
     lines = report.splitlines()
     assert max(i for i, x in enumerate(lines) if "SortAggregate" in x) < min(i for i, x in enumerate(lines) if "HashAggregate" in x)
+
+
+def test_delay_quantiles_gather_no_lines_by_export(spark, folder, plan):
+    assert "ObjectHashAggregate" not in plan(qu.approx_delay_quantiles(ex.tracked_lines(layers.prepared(spark, folder))))
