@@ -40,6 +40,10 @@ def data_files(path):
             for base, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
 
 
+def runs_in(spark, files):
+    return {r.run_id for r in spark.read.parquet(*files).select("run_id").distinct().collect()}
+
+
 def test_a_new_export_adds_its_partition_and_continues_the_history(spark, exports, tmp_path):
     folder, runs = str(tmp_path), synthetic.RUNS
     start(spark, exports, folder, runs[:-1])
@@ -50,7 +54,7 @@ def test_a_new_export_adds_its_partition_and_continues_the_history(spark, export
     second = history.backfill_store(spark, folder)
     after = data_files(layer)
     assert before.items() <= after.items()
-    assert {path.split("run_id=")[1].split("/")[0] for path in after.keys() - before.keys()} == {str(runs[-1])}
+    assert runs_in(spark, after.keys() - before.keys()) == {runs[-1]}
     assert second.path == first.path and snapshots.items() <= data_files(second.path).items()
     assert [r.run_id for r in second.log().where("status != 'legacy'").orderBy("seq").collect()] == runs
     assert rows_of(second.read()) == rows_of(history.history_backfill(spark, exports))
@@ -84,7 +88,7 @@ def test_a_changed_export_replaces_only_its_own(spark, exports, tmp_path):
     late.write.mode("append").parquet(f"{folder}/order_lines.parquet")
     store = history.backfill_store(spark, folder)
     new = data_files(f"{lasting_dir(spark, folder)}/conformed").keys() - before.keys()
-    assert {path.split("run_id=")[1].split("/")[0] for path in new} == {str(runs[5])}
+    assert runs_in(spark, new) == {runs[5]}
     assert layers.conformed(spark, folder).count() == layers.conformed(spark, exports).count() + layers.conformed(spark, exports).join(
         late.select("run_id", "item_no").distinct(), ["run_id", "item_no"], "left_semi").count()
     assert [r.run_id for r in store.log().where("status = 'restate'").collect()] == [runs[5]]
