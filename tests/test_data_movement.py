@@ -55,6 +55,14 @@ def test_the_fold_joins_only_earlier_rows_by_item(spark, folder, plan):
     assert plan(fold_items(tracked, steps, stored)).count("SortMergeJoin") == 1
 
 
+def test_the_fold_carries_no_snapshots_from_export_to_export_as_copies(spark, plan):
+    steps = spark.createDataFrame([], "run_id long, snapshot_date date, source long")
+    stored = spark.createDataFrame([], "run_id long, item_index string, snapshot_date date, token string, "
+                                       "trail array<struct<snapshot_date:date,token:string>>")
+    folded = plan(fold_items(spark.createDataFrame([], tracker.TRACKED_SCHEMA), steps, stored))
+    assert "lambdafunction" not in folded and "MapInArrow" in folded
+
+
 def test_anchors_and_failing_runs_go_to_the_lines(spark, folder, plan):
     orders = layers.sales_orders(spark, folder)
     assert "SortMergeJoin" not in plan(ex.classify_lines(orders))
