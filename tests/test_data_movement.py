@@ -14,7 +14,7 @@ from orderwatch.operators import versions as vs
 from orderwatch.operators.fold import fold_items
 from orderwatch.operators.prepare import passing, stock_projection
 from orderwatch.operators.slip import examples
-from orderwatch.plans import history, layers, tracker
+from orderwatch.plans import archive, history, layers, tracker
 from orderwatch.plans.orders import calendar
 from orderwatch.schema import HISTORY_SCHEMA
 from orderwatch.sources import tables as tb
@@ -126,3 +126,8 @@ def test_exceptions_are_counted_before_names_are_sorted(spark, folder, plan):
 
 def test_delay_quantiles_gather_no_lines_by_export(spark, folder, plan):
     assert "ObjectHashAggregate" not in plan(qu.approx_delay_quantiles(ex.tracked_lines(layers.prepared(spark, folder))))
+
+
+def test_missed_lines_are_found_without_storing_the_exports(spark, folder, monkeypatch):
+    monkeypatch.setattr(layers, "conformed_parts", None)
+    assert "customer_name" in archive.missed_key_account_lines(spark, folder).columns
